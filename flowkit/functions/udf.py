@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from flowkit.session import ship_package
+
 
 def python_column(fn: Callable, return_type: DataType | str, *cols: str | Column,
                   vectorized: bool = False) -> Column:
@@ -26,4 +28,5 @@ def python_column(fn: Callable, return_type: DataType | str, *cols: str | Column
 def apply_udf(df: DataFrame, fn: Callable, return_type: DataType | str, cols: list[str],
               out: str, vectorized: bool = False) -> DataFrame:
     """Add ``out`` computed by ``fn`` over ``cols``; works on streams too."""
+    ship_package(df.sparkSession)
     return df.withColumn(out, python_column(fn, return_type, *cols, vectorized=vectorized))

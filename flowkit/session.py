@@ -14,8 +14,10 @@ in.  Two things are settled here:
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +80,30 @@ def local_path(uri: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that does not clash with other runs in the session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Needed only by jobs that run Python on the executors (the per-key file
+    writer, Python UDFs).  The package is zipped once per application and
+    handed to ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    root = local_path(shared_root(spark))
+    folder = root if os.path.isdir(root) else tempfile.mkdtemp(prefix="flowkit-py-")
+    target = os.path.join(folder, f"flowkit-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -14,10 +14,17 @@ from pyspark.sql.types import StructType
 # Six fractional digits, so text output keeps microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# CSV null convention: an unquoted empty field (or \N) is null, a quoted empty
+# field ("") is empty text.  Spark's default treats both as null.
+NULL_MARKER = "\\N"
+
+# Text written to CSV keeps its leading and trailing spaces.
+CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True,
              sep: str = ",", infer: bool = False, timestamp_format: str | None = TIMESTAMP_FORMAT,
-             **options: str) -> DataFrame:
+             null_value: str = NULL_MARKER, **options: str) -> DataFrame:
     """Read delimited text.
 
     With ``schema`` columns bind by position and the header line, if any, is
@@ -25,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     ``_c0.._cN`` when ``header`` is false) unless ``infer`` asks for an extra
     pass to guess types.
     """
-    reader = spark.read.option("header", header).option("sep", sep)
+    reader = spark.read.option("header", header).option("sep", sep).option("nullValue", null_value)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:
@@ -62,7 +69,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
               timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write CSV with a header and microsecond timestamps; overwrite replaces a previous run."""
     (df.write.mode(mode).option("header", header).option("timestampFormat", timestamp_format)
-       .csv(path))
+       .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def write_dated(df: DataFrame, root: str, run_date, fmt: str = "parquet") -> str:
