@@ -40,6 +40,9 @@ def store_partitioned(df: DataFrame, table: str, path: str, by: str) -> DataFram
     return df.sparkSession.table(table).select(*df.columns)
 
 
+TRIP_PARTITIONED_WRITE_SQL = "SELECT * FROM yellow_trips"
+
+
 def trip_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Trips stored in a table partitioned by vendor, read back whole."""
     trips = load(spark, root, "yellow_trips")

@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.functions.columns import exact_sum, seconds_between
+from flowkit.operators.clean import dedup
+from flowkit.operators.layout import cached
 from flowkit.operators.relate import lookup, maybe_broadcast, stack
 from flowkit.operators.summarise import (
     approx_quantiles, distinct_values, profile, row_counts, share, sum_by, with_total,
 )
-from flowkit.sources.catalog import sql
+from flowkit.session import scratch_path
+from flowkit.sources.catalog import publish, sql
+from flowkit.sources.files import write_csv
 from flowkit.tables import load
 
 TRIPS_TABLE = "yellow_trips"
@@ -273,3 +277,42 @@ def trip_union_tagged(spark: SparkSession, root: str) -> DataFrame:
         F.col("pu_location_id").alias("pickup_location_id"), F.col("do_location_id").alias("drop_location_id"))
     rides = load(spark, root, "ride_events")
     return stack({"yellow": yellow, "ride": rides}, tag="source", columns=UNION_COLUMNS)
+
+
+# --- shared view and reuse ---------------------------------------------------------
+
+ZONE_SHARED_VIEW_SQL = "SELECT * FROM taxi_zones"
+
+
+def zone_shared_view(spark: SparkSession, root: str, name: str = "taxi_zones") -> DataFrame:
+    """Publish the zone table to every session of the application and read it from a new one."""
+    qualified = publish(zones(spark, root), name)
+    return spark.newSession().table(qualified)
+
+
+DEDUP_REVENUE_BY_ZONE_SQL = """
+SELECT pu_location_id, CAST(SUM(CAST(total_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+FROM (SELECT DISTINCT * FROM yellow_trips) GROUP BY pu_location_id
+"""
+
+
+def dedup_revenue(trips_df: DataFrame) -> DataFrame:
+    """Exact revenue per pickup zone after keeping one copy of each identical row.
+
+    Two distinct trips with equal amounts both count: rows are de-duplicated,
+    not amounts.
+    """
+    return sum_by(dedup(trips_df), ["pu_location_id"], "total_amount")
+
+
+def dedup_revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the de-duplicated revenue once, write it to Parquet and CSV, return the Parquet copy.
+
+    The result is cached between the two writes, so the de-duplication
+    shuffle runs once.
+    """
+    parquet_out, csv_out = scratch_path(spark, "zone_revenue_parquet"), scratch_path(spark, "zone_revenue_csv")
+    with cached(dedup_revenue(trips(spark, root))) as result:
+        result.write.mode("overwrite").parquet(parquet_out)
+        write_csv(result, csv_out)
+    return spark.read.parquet(parquet_out)
