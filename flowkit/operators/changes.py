@@ -49,6 +49,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         order = spark.read.schema("position int, name string").json(f"{self.path}/columns").collect()
         self.columns = [r.name for r in sorted(order, key=lambda r: r.position)]
+        self._commit_rows: list | None = None
+        self._rule_rows: list[tuple[str, str, str]] | None = None
         self.partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
     # --- layout -------------------------------------------------------------------
@@ -90,9 +92,13 @@ class VersionedTable:
 
     def _save_rules(self, rules: list[tuple[str, str, str]]) -> None:
         self.spark.createDataFrame(rules, RULES).coalesce(1).write.mode("overwrite").json(self.rules_path)
+        self._rule_rows = list(rules)
 
     def _rules(self) -> list[tuple[str, str, str]]:
-        return [(r.name, r.kind, r.condition) for r in self.spark.read.schema(RULES).json(self.rules_path).collect()]
+        if self._rule_rows is None:
+            rows = self.spark.read.schema(RULES).json(self.rules_path).collect()
+            self._rule_rows = [(r.name, r.kind, r.condition) for r in rows]
+        return self._rule_rows
 
     def rules(self) -> dict[str, str]:
         return {n: c for n, _k, c in self._rules()}
@@ -115,7 +121,9 @@ class VersionedTable:
         return self.spark.read.schema(COMMITS).parquet(self.commits_path).orderBy(F.col("version").desc())
 
     def _commits(self) -> list:
-        return self.spark.read.schema(COMMITS).parquet(self.commits_path).orderBy("version").collect()
+        if self._commit_rows is None:
+            self._commit_rows = self.spark.read.schema(COMMITS).parquet(self.commits_path).orderBy("version").collect()
+        return self._commit_rows
 
     def version(self) -> int:
         c = self._commits()
@@ -135,6 +143,7 @@ class VersionedTable:
             now = prev[-1].committed_at
         row = self.spark.createDataFrame([(version, operation, rows, now)], COMMITS)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commit_rows = None
 
     # --- reading -----------------------------------------------------------------------------
 
@@ -174,10 +183,29 @@ class VersionedTable:
 
     # --- writing ------------------------------------------------------------------------------
 
-    def _write_images(self, version: int, images: DataFrame) -> int:
+    def _write_images(self, version: int, images: DataFrame, check_keys: bool = False) -> tuple[int, int]:
+        """Write a version's row images, then validate what was written.
+
+        Validation reads only the changed rows.  If a rule is broken (or, with
+        ``check_keys``, a row got two images) the version is not committed:
+        readers never see it and the next write replaces its folder.
+        Returns (images, images of rows born in this version).
+        """
         path = f"{self.changes_path}/_version={version}"
         images.select(*KEY, *self.columns, "_deleted").write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
+        written = self.spark.read.parquet(path)
+        live = written.where(~F.col("_deleted"))
+        checks = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")]
+        rules = self.rules()
+        checks += [F.count_if(breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
+        stats = live.agg(*checks).first() if rules else None
+        broken = {n: stats[f"r{i}"] for i, n in enumerate(rules) if stats[f"r{i}"]} if stats else {}
+        if broken:
+            raise RuleViolation(f"rows break table rules: {broken}; nothing was committed")
+        if check_keys and written.groupBy(*KEY).count().where(F.col("count") > 1).limit(1).count():
+            raise RuleViolation("a target row matches more than one source row; nothing was committed")
+        totals = written.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")).first()
+        return totals["n"], totals["born"]
 
     def load(self, df: DataFrame, quarantine: str | None = None) -> int:
         """Load rows as version 0.  Rows breaking a NOT NULL rule go to ``quarantine``;
@@ -198,6 +226,35 @@ class VersionedTable:
         self._commit(0, "WRITE", loaded)
         return loaded
 
+    def _typed(self, df: DataFrame) -> DataFrame:
+        types = {f.name: f.dataType for f in self._base().schema.fields}
+        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in self.columns])
+
+    def append(self, df: DataFrame) -> int:
+        """Add rows (columns matched by name) as a new version."""
+        v = self._next()
+        images = (self._typed(df).withColumn("_born", F.lit(v).cast("int"))
+                  .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
+        n, _ = self._write_images(v, images)
+        self._commit(v, "WRITE", n)
+        return n
+
+    def insert_rows(self, rows: Sequence[Mapping[str, object]]) -> int:
+        """Add literal rows; values are cast to the column types (ISO text becomes timestamps)."""
+        text = ", ".join(f"`{c}` string" for c in self.columns)
+        as_text = [{c: None if r.get(c) is None else str(r.get(c)) for c in self.columns} for r in rows]
+        return self.append(self.spark.createDataFrame(as_text, text))
+
+    def overwrite(self, df: DataFrame) -> int:
+        """Replace every row by ``df`` as a new version; older versions stay readable."""
+        v = self._next()
+        gone = self.read(with_keys=True).withColumn("_deleted", F.lit(True))
+        new = (self._typed(df).withColumn("_born", F.lit(v).cast("int"))
+               .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
+        n, n_new = self._write_images(v, gone.unionByName(new.select(*KEY, *self.columns, "_deleted")))
+        self._commit(v, "WRITE", n_new)
+        return n_new
+
     def _next(self) -> int:
         v = self.version()
         if v < 0:
@@ -211,8 +268,7 @@ class VersionedTable:
         matched = self.read(with_keys=True).where(F.coalesce(cond, F.lit(False)))
         images = matched.withColumns({c: (x if isinstance(x, Column) else F.lit(x)).cast(
             matched.schema[c].dataType) for c, x in assignments.items()}).withColumn("_deleted", F.lit(False))
-        require(images, self.rules())
-        n = self._write_images(v, images)
+        n, _ = self._write_images(v, images)
         self._commit(v, "UPDATE", n)
         return n
 
@@ -221,7 +277,7 @@ class VersionedTable:
         v = self._next()
         cond = F.expr(where) if isinstance(where, str) else where
         images = self.read(with_keys=True).where(F.coalesce(cond, F.lit(False))).withColumn("_deleted", F.lit(True))
-        n = self._write_images(v, images)
+        n, _ = self._write_images(v, images)
         self._commit(v, "DELETE", n)
         return n
 
@@ -237,12 +293,7 @@ class VersionedTable:
         """
         v = self._next()
         target = self.read(with_keys=True)
-        keyed = source.where(F.lit(True) if not on else
-                             F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on)))
-        dup_keys = keyed.groupBy(*on).count().where(F.col("count") > 1).select(*on)
-        clash = target.join(maybe_broadcast(dup_keys), list(on), "left_semi")
-        if clash.limit(1).count():
-            raise RuleViolation("a target row matches more than one source row")
+        keyed = source.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on)))
         src = keyed.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update])
         matched = target.join(maybe_broadcast(src), list(on), "inner")
         updated = matched.withColumns({c: F.col(f"_src_{c}") for c in update}).drop(
@@ -250,20 +301,15 @@ class VersionedTable:
         matched_keys = matched.select(*on).distinct()
         new = source.join(matched_keys, list(on), "left_anti")
         if insert_when is not None:
-            new = new.where(F.coalesce(F.expr(insert_when) if isinstance(insert_when, str) else insert_when,
-                                       F.lit(False)))
+            cond = F.expr(insert_when) if isinstance(insert_when, str) else insert_when
+            new = new.where(F.coalesce(cond, F.lit(False)))
         inserted = (new.select(*self.columns).withColumn("_born", F.lit(v).cast("int"))
                     .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
-        require(inserted, self.rules())
-        require(updated, self.rules())
         images = updated.select(*KEY, *self.columns, "_deleted").unionByName(
             inserted.select(*KEY, *self.columns, "_deleted"))
-        self._write_images(v, images)
-        written = self.spark.read.parquet(f"{self.changes_path}/_version={v}")
-        n_ins = written.where(F.col("_born") == v).count()
-        n_upd = written.where(F.col("_born") != v).count()
-        self._commit(v, "MERGE", n_upd + n_ins)
-        return n_upd, n_ins
+        n, n_ins = self._write_images(v, images, check_keys=True)
+        self._commit(v, "MERGE", n)
+        return n - n_ins, n_ins
 
     def restore(self, version: int) -> int:
         """Make the table as it stood at ``version`` again, as a new version.
