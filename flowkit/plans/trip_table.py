@@ -175,6 +175,14 @@ WHERE c.pickup_time >= TIMESTAMP '2022-03-01 00:00:00'
   AND NOT EXISTS (SELECT 1 FROM t WHERE t.vendor_id = c.vendor_id AND t.pickup_location_id = c.pickup_location_id)
 """
 
+# Version 3 of the write sequence: the merge applied to version 2.
+TRIP_TABLE_MERGE_V3_SQL = TRIP_TABLE_MERGE_SQL.replace(f"WITH t AS ({_RENAMED})", f"WITH t AS ({_V2})")
+
+MERGE_MATCHED_SQL = f"""
+SELECT COUNT(*) FROM ({_V2}) t JOIN trip_changes c
+  ON t.vendor_id = c.vendor_id AND t.pickup_location_id = c.pickup_location_id
+"""
+
 TRIP_TABLE_CHECKS_SQL = """
 SELECT 'not_null_pickup_zone' AS rule, COUNT(*) FILTER (WHERE pu_location_id IS NULL) AS violations FROM yellow_trips
 UNION ALL
