@@ -136,7 +136,7 @@ def zone_handoff_pairs(spark: SparkSession, root: str, buckets: int = 16) -> Dat
 
 
 ZONE_SELF_PAIRS_SQL = """
-SELECT pu_location_id, COUNT(*) AS trips, COUNT(*) * COUNT(*) AS pair_count
+SELECT pu_location_id, COUNT(*) * COUNT(*) AS pair_count
 FROM yellow_trips WHERE pu_location_id IS NOT NULL GROUP BY pu_location_id
 """
 
@@ -150,4 +150,4 @@ def zone_self_pairs(spark: SparkSession, root: str) -> DataFrame:
     """
     t = load(spark, root, "yellow_trips").where(F.col("pu_location_id").isNotNull())
     counts = t.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.withColumn("pair_count", F.col("trips") * F.col("trips"))
+    return counts.select("pu_location_id", (F.col("trips") * F.col("trips")).alias("pair_count"))

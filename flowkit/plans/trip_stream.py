@@ -15,17 +15,19 @@ ZONE_HOURLY_DEMAND_SQL = """
 SELECT timezone('UTC', date_trunc('hour', pickup_datetime)) AS window_start,
        timezone('UTC', date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR) AS window_end,
        pu_location_id, COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
-FROM yellow_trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL
+FROM yellow_trips WHERE pickup_datetime IS NOT NULL AND pu_location_id IS NOT NULL GROUP BY ALL
 """
 
 
 def hourly_demand(trips: DataFrame, watermark: str | None = None) -> DataFrame:
     """Trips and exact revenue per pickup zone and UTC hour of pickup.
 
+    Rows without a pickup time or zone are left out; without a watermark
+    early, late and out-of-month rows all count.
     State holds one row per zone and hour; a ``watermark`` lets old hours
     be finalised and dropped in append or update mode.
     """
-    t = trips.where(F.col("pickup_datetime").isNotNull())
+    t = trips.where(F.col("pickup_datetime").isNotNull() & F.col("pu_location_id").isNotNull())
     return window_agg(t, "pickup_datetime", "1 hour", ["pu_location_id"],
                       [F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")],
                       watermark=watermark)

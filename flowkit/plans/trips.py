@@ -177,7 +177,7 @@ WITH c AS (
   SELECT z.borough, z.location_id, z.zone, COUNT(*) AS trip_count
   FROM yellow_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id
   GROUP BY z.borough, z.location_id, z.zone)
-SELECT borough, location_id, zone, trip_count,
+SELECT location_id, borough, zone, trip_count,
        CAST(SUM(trip_count) OVER (PARTITION BY borough) AS BIGINT) AS borough_total,
        CAST(trip_count AS DOUBLE) * 100.0 / CAST(SUM(trip_count) OVER (PARTITION BY borough) AS DOUBLE) AS share_pct
 FROM c
@@ -193,7 +193,7 @@ def zone_trip_share(spark: SparkSession, root: str) -> DataFrame:
     counted = with_total(zone_trip_counts(spark, root), "trip_count", by=["borough"], name="borough_total")
     counted = counted.withColumn("borough_total", F.col("borough_total").cast("bigint"))
     return share(counted, "trip_count", "borough_total").select(
-        "borough", "location_id", "zone", "trip_count", "borough_total", "share_pct")
+        "location_id", "borough", "zone", "trip_count", "borough_total", "share_pct")
 
 
 BOROUGH_DAILY_REVENUE_SQL = """
