@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flowkit.operators.constraints import RuleViolation, breaks, not_null_rule, require, violations
+from flowkit.operators.layout import cached
 from flowkit.operators.relate import maybe_broadcast
 from flowkit.sources.catalog import create_table, describe_table
 
@@ -194,18 +195,19 @@ class VersionedTable:
         path = f"{self.changes_path}/_version={version}"
         images.select(*KEY, *self.columns, "_deleted").write.mode("overwrite").parquet(path)
         written = self.spark.read.parquet(path)
-        live = written.where(~F.col("_deleted"))
-        checks = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")]
         rules = self.rules()
-        checks += [F.count_if(breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
-        stats = live.agg(*checks).first() if rules else None
-        broken = {n: stats[f"r{i}"] for i, n in enumerate(rules) if stats[f"r{i}"]} if stats else {}
+        live = ~F.col("_deleted")
+        checks = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")]
+        checks += [F.count_if(live & breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
+        if check_keys:
+            checks.append(F.count_distinct(*[F.col(k) for k in KEY]).alias("keys"))
+        stats = written.agg(*checks).first()
+        broken = {n: stats[f"r{i}"] for i, n in enumerate(rules) if stats[f"r{i}"]}
         if broken:
             raise RuleViolation(f"rows break table rules: {broken}; nothing was committed")
-        if check_keys and written.groupBy(*KEY).count().where(F.col("count") > 1).limit(1).count():
+        if check_keys and stats["keys"] != stats["n"]:
             raise RuleViolation("a target row matches more than one source row; nothing was committed")
-        totals = written.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")).first()
-        return totals["n"], totals["born"]
+        return stats["n"], stats["born"]
 
     def load(self, df: DataFrame, quarantine: str | None = None) -> int:
         """Load rows as version 0.  Rows breaking a NOT NULL rule go to ``quarantine``;
@@ -323,13 +325,14 @@ class VersionedTable:
         touched = self._log().where((F.col("_version") > version) & (F.col("_version") <= cur)).select(*KEY).distinct()
         old = self.read(version, with_keys=True).join(touched, KEY, "left_semi")
         now = self.read(cur, with_keys=True).join(touched, KEY, "left_semi")
-        gone = now.join(old.select(*KEY), KEY, "left_anti").withColumn("_deleted", F.lit(True))
-        images = old.withColumn("_deleted", F.lit(False)).unionByName(gone)
-        self._write_images(v, images)
-        diff = (now.select(*self.columns, F.lit(1).alias("_n"))
-                .unionByName(old.select(*self.columns, F.lit(-1).alias("_n")))
-                .groupBy(*self.columns).agg(F.sum("_n").alias("_net")))
-        affected = diff.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
+        with cached(old), cached(now):
+            gone = now.join(old.select(*KEY), KEY, "left_anti").withColumn("_deleted", F.lit(True))
+            images = old.withColumn("_deleted", F.lit(False)).unionByName(gone)
+            self._write_images(v, images)
+            diff = (now.select(*self.columns, F.lit(1).alias("_n"))
+                    .unionByName(old.select(*self.columns, F.lit(-1).alias("_n")))
+                    .groupBy(*self.columns).agg(F.sum("_n").alias("_net")))
+            affected = diff.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
         self._commit(v, "RESTORE", int(affected))
         return int(affected)
 

@@ -18,6 +18,7 @@ from flowkit.session import scratch_path, unique_name
 from flowkit.sources.catalog import (
     attach_table, drop_table, ensure_database, list_tables, save_table,
 )
+from flowkit.sources.files import write_partitioned
 from flowkit.sources.schemas import TRIP_COLUMNS
 from flowkit.tables import load
 
@@ -74,11 +75,14 @@ GROUP BY z.location_id, z.zone
 
 
 def borough_trips_partitioned(spark: SparkSession, root: str, borough: str = "Kingsbury") -> DataFrame:
-    """Store trips partitioned by pickup zone, then report one borough reading only its zones."""
-    table = unique_name("trips_by_zone")
-    trips = load(spark, root, "yellow_trips")
-    stored = store_partitioned(trips, table, scratch_path(spark, table), "pu_location_id")
-    return borough_trips(stored, load(spark, root, "taxi_zones"), borough)
+    """Store trips partitioned by pickup zone, then report one borough reading only its zones.
+
+    The trips are stored as a partitioned Parquet dataset (folders found by
+    partition discovery, no catalog bookkeeping for the 265 zone folders).
+    """
+    path = scratch_path(spark, "trips_by_zone")
+    write_partitioned(load(spark, root, "yellow_trips"), path, ["pu_location_id"])
+    return borough_trips(spark.read.parquet(path), load(spark, root, "taxi_zones"), borough)
 
 
 def trip_external_table_reattach(spark: SparkSession, root: str, database: str = "trip_store") -> DataFrame:

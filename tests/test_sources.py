@@ -95,7 +95,7 @@ def test_global_view_is_seen_by_another_session(spark):
 def test_database_round_trip_reads_in_parallel(spark):
     url = f"jdbc:derby:memory:{unique_name('db')};create=true"
     orders = load(spark, data_dir("sf0.001"), "orders")
-    write_jdbc(orders, url, "ORDERS")
+    write_jdbc(orders, url, "ORDERS", text_type="VARCHAR(64)")
     back = read_jdbc(spark, url, "ORDERS", split_column="o_orderkey", partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.exceptAll(orders).count() == 0 and back.count() == orders.count()
@@ -104,6 +104,16 @@ def test_database_round_trip_reads_in_parallel(spark):
         orders.where(F.col("o_orderstatus") == "F").count() and "orders" in views
 
 
+def test_database_copy_keeps_nulls(spark):
+    src, dst = (f"jdbc:derby:memory:{unique_name('db')};create=true" for _ in range(2))
+    bases = load(spark, data_dir("odd"), "taxi_bases").select("license_number", "entity_name", "telephone_number")
+    write_jdbc(bases, src, "BASES")
+    from flowkit.plans.bases import base_registry_copy
+    out = base_registry_copy(spark, src, "BASES", dst, "NAMES", partitions=3)
+    assert out.exceptAll(bases.select("license_number", "entity_name")).count() == 0
+    assert out.count() == bases.count()
+
+
 def test_layout_operators_keep_rows_and_invariants(spark):
     orders = load(spark, data_dir("sf0.001"), "orders")
     n = orders.count()
