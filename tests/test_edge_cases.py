@@ -123,3 +123,22 @@ def test_text_to_bool(spark, value, expected):
 
     df = spark.createDataFrame([(value,)], "v string")
     assert df.select(text_to_bool("v")).first()[0] is expected
+
+
+def test_full_name_is_null_when_a_part_is_null(spark):
+    from flowkit.functions.columns import full_name
+
+    df = spark.createDataFrame([("Smith", "John"), ("Smith", None)], "last string, first string")
+    assert [r.n for r in df.select(full_name("last", "first").alias("n")).collect()] == ["Smith,John", None]
+
+
+def test_json_parse_and_explode(spark):
+    from flowkit.functions.nested import explode_items, flatten, parse_json
+
+    # Made-up event payloads; the second is deliberately truncated.
+    df = spark.createDataFrame([('{"k": 1, "xs": [{"v": 2}, {"v": 3}]}',), ('{"k": ',), ('{"k": 2, "xs": []}',)],
+                               "t string")
+    parsed = df.select(parse_json("t", "k int, xs array<struct<v:int>>").alias("j"))
+    flat = flatten(parsed, {"k": "j.k", "xs": "j.xs"})
+    assert sorted(r.k for r in flat.collect() if r.k is not None) == [1, 2]
+    assert sorted(r.item.v for r in explode_items(flat, "xs").collect()) == [2, 3]

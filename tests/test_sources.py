@@ -126,3 +126,41 @@ def test_layout_operators_keep_rows_and_invariants(spark):
                                                                         "o_orderkey").collect())
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert narrow(orders.repartition(8), 2).rdd.getNumPartitions() == 2
+
+
+def test_partitioned_table_names_its_files(spark):
+    from flowkit.plans.storage import store_partitioned, with_source_file
+
+    trips = load(spark, data_dir("sf0.001"), "yellow_trips")
+    name = unique_name("trips_by_vendor")
+    stored = store_partitioned(trips, name, scratch_path(spark, name), "vendor_id")
+    assert stored.columns == trips.columns and stored.exceptAll(trips).count() == 0
+    files = with_source_file(spark.table(name)).select("vendor_id", "source_file").distinct().collect()
+    assert all(f"vendor_id={r.vendor_id}" in r.source_file for r in files if r.vendor_id is not None)
+    plan = spark.table(name).where("vendor_id = 2")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan
+
+
+def test_table_from_ddl_keeps_comments(spark):
+    from flowkit.sources.catalog import create_table, describe_table
+    from flowkit.sources.schemas import ZONES
+
+    name = unique_name("zones")
+    create_table(spark, name, ZONES, partition_by=["borough"], path=scratch_path(spark, name),
+                 comments={"zone": "Zone name as published"})
+    rows = {r.col_name: r for r in describe_table(spark, name, not_null=["location_id"]).collect()}
+    assert rows["zone"].comment == "Zone name as published" and rows["borough"].is_partition
+    assert not rows["location_id"].nullable and rows["zone"].nullable
+
+
+def test_console_sink_reports_progress(spark):
+    from flowkit.streaming.runner import AVAILABLE_NOW, run_together
+    from flowkit.streaming.sinks import to_console
+    from flowkit.streaming.sources import stream_parquet
+
+    path = scratch_path(spark, "console")
+    spark.range(10).write.parquet(path)
+    q = to_console(stream_parquet(spark, path, "id long"), scratch_path(spark, "console-ck"), rows=3,
+                   trigger=AVAILABLE_NOW)
+    run_together([q])
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 10
