@@ -1,9 +1,10 @@
 """Joins and set operations.
 
-Dimension lookups broadcast the dimension only after proving it small: the
-row count is checked with a bounded ``limit(n + 1).count()`` that reads at
-most ``n + 1`` rows.  A dimension that fails the check is joined normally and
-adaptive execution chooses the strategy at run time.
+Dimension lookups broadcast the dimension only after proving it small: one
+bounded aggregate over ``limit(n + 1)`` (it reads at most ``n + 1`` rows)
+checks both the row count and the size of the rows as text.  A dimension
+that fails the check is joined normally and adaptive execution chooses the
+strategy at run time (including its skew-join splitting).
 """
 
 from __future__ import annotations
@@ -13,18 +14,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension at or below this many rows is shipped whole to every task.
+# A dimension within both limits is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows (reads at most rows + 1)."""
-    return df.limit(rows + 1).count() <= rows
+def at_most(df: DataFrame, rows: int, size_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``rows`` rows (and, if given, ``size_bytes`` of row text).
+
+    Reads at most ``rows + 1`` rows.  Row size is measured as the length of
+    each row rendered as JSON, which bounds its in-memory size from above for
+    text and from near enough for numbers.
+    """
+    probe = df.limit(rows + 1)
+    if size_bytes is None:
+        return probe.count() <= rows
+    stats = probe.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("b")).first()
+    return stats["n"] <= rows and (stats["b"] or 0) <= size_bytes
 
 
-def maybe_broadcast(dim: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def maybe_broadcast(dim: DataFrame, rows: int = BROADCAST_ROW_LIMIT,
+                    size_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast if its size is proven bounded, else leave it."""
-    return F.broadcast(dim) if at_most(dim, rows) else dim
+    return F.broadcast(dim) if at_most(dim, rows, size_bytes) else dim
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",

@@ -89,15 +89,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, as ``--py-files`` would.
 
     Needed only by jobs that run Python on the executors (the per-key file
-    writer, Python UDFs).  The package is zipped once per application and
-    handed to ``addPyFile``.
+    writer, Python UDFs).  The package is zipped once per application into
+    the shared folder and handed to ``addPyFile``.  When the shared folder is
+    not a mounted file system (HDFS, object storage), nothing is shipped and
+    the package must be installed on the executors.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    root = local_path(shared_root(spark))
-    folder = root if os.path.isdir(root) else tempfile.mkdtemp(prefix="flowkit-py-")
+    folder = local_path(shared_root(spark))
+    if not os.path.isdir(folder):
+        _SHIPPED.add(app)
+        return
     target = os.path.join(folder, f"flowkit-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for base, _dirs, files in os.walk(pkg):
