@@ -232,9 +232,24 @@ class VersionedTable:
         types = {f.name: f.dataType for f in self._base().schema.fields}
         return df.select(*[F.col(c).cast(types[c]).alias(c) for c in self.columns])
 
-    def append(self, df: DataFrame) -> int:
-        """Add rows (columns matched by name) as a new version."""
+    def _split_not_null(self, df: DataFrame, quarantine: str | None) -> DataFrame:
+        """Send rows breaking a NOT NULL rule to ``quarantine``; return the others."""
+        bad = F.lit(False)
+        for c in self.not_null():
+            bad = bad | breaks(not_null_rule(c))
+        if quarantine:
+            df.where(bad).write.mode("append").parquet(quarantine)
+            return df.where(~bad)
+        return df
+
+    def append(self, df: DataFrame, quarantine: str | None = None) -> int:
+        """Add rows (columns matched by name) as a new version.
+
+        With ``quarantine``, rows without a required value go there instead
+        (as at load); otherwise any rule break refuses the whole append.
+        """
         v = self._next()
+        df = self._split_not_null(df, quarantine)
         images = (self._typed(df).withColumn("_born", F.lit(v).cast("int"))
                   .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
         n, _ = self._write_images(v, images)

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.operators.layout import rebalance
+from flowkit.operators.layout import colocate, range_split, rebalance, spread
 from flowkit.operators.relate import maybe_broadcast
 from flowkit.session import scratch_path, unique_name
 from flowkit.sources.catalog import (
@@ -155,3 +155,33 @@ def zone_self_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root, "yellow_trips").where(F.col("pu_location_id").isNotNull())
     counts = t.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
     return counts.select("pu_location_id", (F.col("trips") * F.col("trips")).alias("pair_count"))
+
+
+def layout_profile(df: DataFrame, key: str, strategy: str) -> DataFrame:
+    """How a layout spreads rows: non-empty partitions, total, smallest and largest
+    partition, and how many key values (null included) sit in more than one partition."""
+    tagged = df.select(F.col(key).alias("_k"), F.spark_partition_id().alias("_p"))
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("rows")).agg(
+        F.count(F.lit(1)).alias("partitions"), F.sum("rows").alias("total_rows"),
+        F.min("rows").alias("smallest"), F.max("rows").alias("largest"))
+    split = (tagged.groupBy("_k").agg(F.count_distinct("_p").alias("parts"))
+             .agg(F.count_if(F.col("parts") > 1).alias("keys_split")))
+    return sizes.crossJoin(split).select(F.lit(strategy).alias("strategy"), "partitions", "total_rows", "smallest",
+                                         "largest", "keys_split")
+
+
+def trip_partition_profile(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
+    """Round-robin, hash and range layouts of the trips by pickup zone, side by side.
+
+    Hash and range layouts keep every zone in one partition (``keys_split``
+    is 0) at the price of uneven sizes under a hot zone; round-robin evens the
+    sizes and splits every zone.
+    """
+    trips = load(spark, root, "yellow_trips").select("pu_location_id")
+    layouts = {"round_robin": spread(trips, n), "hash": colocate(trips, ["pu_location_id"], n),
+               "range": range_split(trips, ["pu_location_id"], n)}
+    out = None
+    for name, df in layouts.items():
+        part = layout_profile(df, "pu_location_id", name)
+        out = part if out is None else out.unionByName(part)
+    return out

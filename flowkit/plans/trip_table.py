@@ -129,6 +129,34 @@ def trip_table_describe(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, root).table.describe()
 
 
+SPLIT_AT = "2022-10-16 00:00:00"
+OCTOBER = ("2022-10-01 00:00:00", "2022-11-01 00:00:00")
+
+
+def trip_table_append(spark: SparkSession, root: str) -> DataFrame:
+    """Load the trips picked up before mid-October, then append the rest as version 1.
+
+    Rows without a pickup zone go to the quarantine in both steps, so the
+    table ends up holding what a single load holds.
+    """
+    path = scratch_path(spark, "trip_table")
+    table = create_trip_table(spark, path)
+    rows = as_trip_table_rows(load(spark, root, "yellow_trips"))
+    early = F.coalesce(F.col("pickup_time") < F.lit(SPLIT_AT).cast("timestamp"), F.lit(False))
+    table.load(rows.where(early), f"{path}/quarantine")
+    table.append(rows.where(~early), f"{path}/quarantine")
+    return table.read()
+
+
+def trip_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the loaded trips by October's trips only, as version 1; version 0 stays readable."""
+    table = build(spark, root).table
+    rows = table.read(0)
+    lo, hi = (F.lit(x).cast("timestamp") for x in OCTOBER)
+    table.overwrite(rows.where((F.col("pickup_time") >= lo) & (F.col("pickup_time") < hi)))
+    return table.read()
+
+
 def trip_table_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the landed trips that would break each of the table's rules."""
     return violations(as_trip_table_rows(load(spark, root, "yellow_trips")), RULES)
@@ -175,6 +203,13 @@ WHERE c.pickup_time >= TIMESTAMP '2022-03-01 00:00:00'
   AND NOT EXISTS (SELECT 1 FROM t WHERE t.vendor_id = c.vendor_id AND t.pickup_location_id = c.pickup_location_id)
 """
 
+TRIP_TABLE_APPEND_SQL = _RENAMED
+
+TRIP_TABLE_OVERWRITE_SQL = f"""
+SELECT * FROM ({_RENAMED})
+WHERE pickup_time >= TIMESTAMP '2022-10-01 00:00:00' AND pickup_time < TIMESTAMP '2022-11-01 00:00:00'
+"""
+
 # Version 3 of the write sequence: the merge applied to version 2.
 TRIP_TABLE_MERGE_V3_SQL = TRIP_TABLE_MERGE_SQL.replace(f"WITH t AS ({_RENAMED})", f"WITH t AS ({_V2})")
 
