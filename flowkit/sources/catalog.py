@@ -27,7 +27,8 @@ def list_databases(spark: SparkSession) -> list[str]:
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
-    return sorted(t.name for t in spark.catalog.listTables(database))
+    """Names of the database's tables (temporary views left out)."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (),
