@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -144,7 +144,7 @@ class VersionedTable:
             now = prev[-1].committed_at
         row = self.spark.createDataFrame([(version, operation, rows, now)], COMMITS)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commit_rows = None
+        self._commit_rows = [*prev, Row(version=version, operation=operation, rows_affected=rows, committed_at=now)]
 
     # --- reading -----------------------------------------------------------------------------
 

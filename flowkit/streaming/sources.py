@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowkit.session import use_utc
 from flowkit.sources.files import NULL_MARKER, TIMESTAMP_FORMAT
 
 
 def _reader(spark: SparkSession, schema: StructType | str, max_files: int | None):
+    use_utc(spark)
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
