@@ -9,7 +9,6 @@ ticker and week.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowkit.functions.columns import exact_mean
 from flowkit.sources.schemas import STOCKS
