@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowkit.operators.layout import colocate, range_split, rebalance, spread
 from flowkit.operators.relate import maybe_broadcast
-from flowkit.session import scratch_path, unique_name
+from flowkit.session import scratch_path, shared_root, unique_name
 from flowkit.sources.catalog import (
     attach_table, drop_table, ensure_database, list_tables, save_table,
 )
@@ -91,7 +91,7 @@ def trip_external_table_reattach(spark: SparkSession, root: str, database: str =
     The database is created if missing; its table list is logged after each
     step.  The files survive the drop because the table is external.
     """
-    ensure_database(spark, database)
+    ensure_database(spark, database, location=f"{shared_root(spark).rstrip('/')}/databases/{database}.db")
     name = f"{database}.{unique_name('trips')}"
     path = scratch_path(spark, "external_trips")
     save_table(load(spark, root, "yellow_trips"), name, path=path)
