@@ -11,6 +11,9 @@ table is kept as three plain Parquet datasets under one folder:
   *v*, loaded rows at 0.
 * ``commits``: one small row per version (operation, rows affected, time).
 * ``rules`` and ``columns``: the table's data rules and its column order.
+* ``bases``: compacted snapshots (:meth:`VersionedTable.compact`).  Reading a
+  version starts from the newest snapshot at or before it, so the change log
+  that must be shuffled stays short however long the history grows.
 
 A version is visible once its commit row exists; images of a version that
 never committed are ignored and overwritten by the next write.
@@ -52,6 +55,7 @@ class VersionedTable:
         self.columns = [r.name for r in sorted(order, key=lambda r: r.position)]
         self._commit_rows: list | None = None
         self._rule_rows: list[tuple[str, str, str]] | None = None
+        self._base_versions: list[int] | None = None
         self.partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
     # --- layout -------------------------------------------------------------------
@@ -151,14 +155,16 @@ class VersionedTable:
     def _base(self) -> DataFrame:
         return self.spark.table(self.name).withColumn("_born", F.lit(0).cast("int"))
 
+    def _fields_ddl(self) -> str:
+        types = {f.name: f.dataType.simpleString() for f in self._base().schema.fields}
+        return ", ".join(f"`{c}` {types[c]}" for c in self.columns)
+
     def _log(self) -> DataFrame:
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._base().schema.fields
-                           if f.name in self.columns)
-        schema = f"_born int, _row_id bigint, {fields}, _deleted boolean, _version int"
+        schema = f"_born int, _row_id bigint, {self._fields_ddl()}, _deleted boolean, _version int"
         return self.spark.read.schema(schema).parquet(self.changes_path)
 
-    def _latest_images(self, version: int) -> DataFrame:
-        log = self._log().where((F.col("_version") >= 1) & (F.col("_version") <= version))
+    def _latest_images(self, version: int, after: int = 0) -> DataFrame:
+        log = self._log().where((F.col("_version") > after) & (F.col("_version") <= version))
         image = F.struct(*[F.col(c) for c in self.columns], F.col("_deleted"))
         latest = log.groupBy(*KEY).agg(F.max_by(image, "_version").alias("_img"))
         return latest.select(*KEY, *[F.col(f"_img.{c}").alias(c) for c in self.columns],
@@ -171,13 +177,18 @@ class VersionedTable:
         v = self.version_at(as_of) if as_of is not None else current if version is None else version
         if v < 0 or v > current:
             raise ValueError(f"{self.name} has no version {v}")
-        base = self._base()
-        if v == 0:
+        bv = max([b for b in self.base_versions() if b <= v], default=0)
+        base = self._base() if bv == 0 else self.spark.read.schema(
+            f"_born int, _row_id bigint, {self._fields_ddl()}").parquet(self._snapshot_path(bv))
+        if v == bv:
             state = base
         else:
-            latest = self._latest_images(v)
-            changed = latest.where(F.col("_born") == 0).select("_row_id")
-            alive = base.join(changed, "_row_id", "left_anti")
+            latest = self._latest_images(v, after=bv)
+            if bv == 0:
+                changed = latest.where(F.col("_born") == 0).select("_row_id")
+                alive = base.join(changed, "_row_id", "left_anti")
+            else:
+                alive = base.join(latest.select(*KEY), KEY, "left_anti")
             state = alive.unionByName(latest.where(~F.col("_deleted")).drop("_deleted"))
         cols = (KEY if with_keys else []) + self.columns
         return state.select(*cols)
@@ -351,6 +362,39 @@ class VersionedTable:
         self._commit(v, "RESTORE", int(affected))
         return int(affected)
 
+    # --- compaction ----------------------------------------------------------------------------
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/bases/version={version}"
+
+    def base_versions(self) -> list[int]:
+        """Versions that have a compacted snapshot (version 0 is the loaded table)."""
+        if self._base_versions is None:
+            try:
+                rows = self.spark.read.schema("version int").json(f"{self.path}/bases_index").collect()
+            except Exception:  # no snapshot written yet: the index does not exist
+                rows = []
+            self._base_versions = sorted(r.version for r in rows)
+        return self._base_versions
+
+    def compact(self) -> int:
+        """Write the current version as a snapshot that later reads start from.
+
+        Data and version numbers do not change; older versions still read
+        from their own base.  Returns the compacted version.
+        """
+        v = self.version()
+        if v <= 0 or v in self.base_versions():
+            return v
+        cols = [*KEY, *self.columns]
+        rebalance = self.read(v, with_keys=True).select(*cols).hint("rebalance", *self.partition_by)
+        rebalance.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._snapshot_path(v))
+        versions = [*self.base_versions(), v]
+        self.spark.createDataFrame([(b,) for b in versions], "version int").coalesce(1).write.mode(
+            "overwrite").json(f"{self.path}/bases_index")
+        self._base_versions = versions
+        return v
+
     # --- description ------------------------------------------------------------------------------
 
     def describe(self) -> DataFrame:

@@ -122,3 +122,20 @@ def test_literal_insert_and_append(spark):
     with pytest.raises(RuleViolation):
         table.insert_rows([{"vendor_id": 2, "pickup_location_id": None}])
     assert table.read().count() == n + 1
+
+
+def test_compaction_keeps_every_version(spark):
+    root = data_dir("sf0.001")
+    con = duck(root)
+    table = T.build(spark, root).table
+    T.apply_update(table)
+    T.apply_delete(table)
+    assert table.compact() == 2
+    T.apply_merge(table, T.corrections(spark, root))
+    table.restore(1)
+    assert_same_rows(table.read(0).collect(), con.sql(T.TRIP_TABLE_BUILD_SQL).fetchall())
+    assert_same_rows(table.read(2).collect(), con.sql(T.TRIP_TABLE_AS_OF_SQL).fetchall())
+    assert_same_rows(table.read(3).collect(), con.sql(T.TRIP_TABLE_MERGE_V3_SQL).fetchall())
+    assert_same_rows(table.read().collect(), con.sql(T.TRIP_TABLE_RESTORE_SQL).fetchall())
+    assert table.compact() == 4
+    assert_same_rows(table.read().collect(), con.sql(T.TRIP_TABLE_RESTORE_SQL).fetchall())
