@@ -41,7 +41,8 @@ def store_partitioned(df: DataFrame, table: str, path: str, by: str) -> DataFram
     return df.sparkSession.table(table).select(*df.columns)
 
 
-TRIP_PARTITIONED_WRITE_SQL = "SELECT * FROM yellow_trips"
+TRIP_PARTITIONED_WRITE_SQL = """SELECT * REPLACE (timezone('UTC', pickup_datetime) AS pickup_datetime,
+                   timezone('UTC', dropoff_datetime) AS dropoff_datetime) FROM yellow_trips"""
 
 
 def trip_partitioned_write(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,11 @@ def zones(spark: SparkSession, root: str) -> DataFrame:
 
 # --- SQL over a named view ---------------------------------------------------
 
-AIRPORT_TRIPS_SQL = "SELECT * FROM yellow_trips WHERE pu_location_id = 132"
+# Trip rows with their times as UTC wall-clock timestamps (how Spark returns them).
+TRIPS_UTC_SQL = """SELECT * REPLACE (timezone('UTC', pickup_datetime) AS pickup_datetime,
+                   timezone('UTC', dropoff_datetime) AS dropoff_datetime) FROM yellow_trips"""
+
+AIRPORT_TRIPS_SQL = f"SELECT * FROM ({TRIPS_UTC_SQL}) WHERE pu_location_id = 132"
 
 
 def airport_trips_sql(spark: SparkSession, root: str, zone: int = 132) -> DataFrame:
@@ -118,9 +122,9 @@ def trip_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # --- zone lookups --------------------------------------------------------------
 
-TRIP_ZONE_LOOKUP_SQL = """
+TRIP_ZONE_LOOKUP_SQL = f"""
 SELECT t.*, z.location_id, z.borough, z.zone, z.service_zone
-FROM yellow_trips t JOIN taxi_zones z ON t.pu_location_id = z.location_id
+FROM ({TRIPS_UTC_SQL}) t JOIN taxi_zones z ON t.pu_location_id = z.location_id
 """
 
 
@@ -260,10 +264,12 @@ def trip_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
 # --- trips and rides together ----------------------------------------------------
 
 TRIP_UNION_TAGGED_SQL = """
-SELECT 'yellow' AS source, vendor_id, pickup_datetime AS pickup_time, dropoff_datetime AS drop_time,
+SELECT 'yellow' AS source, vendor_id, timezone('UTC', pickup_datetime) AS pickup_time,
+       timezone('UTC', dropoff_datetime) AS drop_time,
        pu_location_id AS pickup_location_id, do_location_id AS drop_location_id FROM yellow_trips
 UNION ALL
-SELECT 'ride', vendor_id, pickup_time, drop_time, pickup_location_id, drop_location_id FROM ride_events
+SELECT 'ride', vendor_id, timezone('UTC', pickup_time), timezone('UTC', drop_time), pickup_location_id,
+       drop_location_id FROM ride_events
 """
 
 UNION_COLUMNS = {"vendor_id": "int", "pickup_time": "timestamp", "drop_time": "timestamp",
