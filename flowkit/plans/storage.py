@@ -104,13 +104,20 @@ def trip_external_table_reattach(spark: SparkSession, root: str, database: str =
     return attached.select(*TRIP_COLUMNS)
 
 
-def bucketed_zone_counts(spark: SparkSession, trips: DataFrame, buckets: int = 16) -> DataFrame:
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition: a bucketed scan reads each bucket in one
+    task, so the bucket count sets the parallelism of every later read."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def bucketed_zone_counts(spark: SparkSession, trips: DataFrame, buckets: int | None = None) -> DataFrame:
     """Drop-off and pickup counts per zone from two tables bucketed by zone.
 
     Each side is saved bucketed on its zone column with the same bucket
     count.  Counting per zone and joining the two counts then reuse the
     bucket layout: neither side is shuffled again.
     """
+    buckets = buckets or default_buckets(spark)
     drops_t, picks_t = unique_name("trips_by_dropoff"), unique_name("trips_by_pickup")
     save_table(trips.select(F.col("do_location_id").alias("zone_id")).where(F.col("zone_id").isNotNull()),
                drops_t, bucket_by=["zone_id"], buckets=buckets, path=scratch_path(spark, drops_t))
@@ -130,14 +137,22 @@ SELECT d.zone_id, dropoffs, pickups, dropoffs * pickups AS pair_count FROM d JOI
 """
 
 
-def zone_handoff_pairs(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def pair_product(a: str, b: str):
+    """``a * b`` as BIGINT; null if the product does not fit (beyond 9.2e18 pairs).
+
+    Under ANSI arithmetic an overflow would fail the whole job; a hot zone
+    with three billion trips already squares past BIGINT.
+    """
+    return F.try_multiply(F.col(a), F.col(b))
+
+
+def zone_handoff_pairs(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Ordered pairs of trips where one's drop-off zone is the other's pickup zone.
 
     Pairs are counted, never listed: per zone, drop-offs times pickups.
     """
     counts = bucketed_zone_counts(spark, load(spark, root, "yellow_trips"), buckets)
-    return counts.select("zone_id", "dropoffs", "pickups",
-                         (F.col("dropoffs") * F.col("pickups")).alias("pair_count"))
+    return counts.select("zone_id", "dropoffs", "pickups", pair_product("dropoffs", "pickups").alias("pair_count"))
 
 
 ZONE_SELF_PAIRS_SQL = """
@@ -155,7 +170,7 @@ def zone_self_pairs(spark: SparkSession, root: str) -> DataFrame:
     """
     t = load(spark, root, "yellow_trips").where(F.col("pu_location_id").isNotNull())
     counts = t.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
-    return counts.select("pu_location_id", (F.col("trips") * F.col("trips")).alias("pair_count"))
+    return counts.select("pu_location_id", pair_product("trips", "trips").alias("pair_count"))
 
 
 def layout_profile(df: DataFrame, key: str, strategy: str) -> DataFrame:
