@@ -47,12 +47,15 @@ RULES = "name string, kind string, condition string"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, path: str, columns: Sequence[str] | None = None):
+        """Open an existing versioned table (``columns``, if known, saves reading its column order)."""
         self.spark = spark
         self.name = name
         self.path = path.rstrip("/")
-        order = spark.read.schema("position int, name string").json(f"{self.path}/columns").collect()
-        self.columns = [r.name for r in sorted(order, key=lambda r: r.position)]
+        if columns is None:
+            order = spark.read.schema("position int, name string").json(f"{self.path}/columns").collect()
+            columns = [r.name for r in sorted(order, key=lambda r: r.position)]
+        self.columns = list(columns)
         self._commit_rows: list | None = None
         self._rule_rows: list[tuple[str, str, str]] | None = None
         self._base_versions: list[int] | None = None
@@ -86,11 +89,12 @@ class VersionedTable:
         order = [(i, f.name) for i, f in enumerate(schema.fields)]
         spark.createDataFrame(order, "position int, name string").coalesce(1).write.mode("overwrite").json(
             f"{path.rstrip('/')}/columns")
-        table = cls(spark, name, path)
+        table = cls(spark, name, path, [f.name for f in schema.fields])
         rules = [(f"not_null_{c}", "not_null", not_null_rule(c)) for c in not_null]
         rules += [(n, "check", c) for n, c in (checks or {}).items()]
         table._save_rules(rules)
         spark.createDataFrame([], COMMITS).write.mode("overwrite").parquet(table.commits_path)
+        table._commit_rows = []
         return table
 
     # --- rules ------------------------------------------------------------------------
