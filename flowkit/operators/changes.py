@@ -347,14 +347,17 @@ class VersionedTable:
         """Make the table as it stood at ``version`` again, as a new version.
 
         Only rows touched after ``version`` can differ, so only those are
-        compared and rewritten.  Rows affected are the rows removed plus the
-        rows added, counted as multisets of whole rows.
+        compared and rewritten; their current images are their latest log
+        entries after ``version``, so the current version is never rebuilt.
+        Rows affected are the rows removed plus the rows added, counted as
+        multisets of whole rows.
         """
         v = self._next()
         cur = v - 1
-        touched = self._log().where((F.col("_version") > version) & (F.col("_version") <= cur)).select(*KEY).distinct()
+        after = self._latest_images(cur, after=version)
+        touched = after.select(*KEY)
         old = self.read(version, with_keys=True).join(touched, KEY, "left_semi")
-        now = self.read(cur, with_keys=True).join(touched, KEY, "left_semi")
+        now = after.where(~F.col("_deleted")).drop("_deleted")
         with cached(old), cached(now):
             gone = now.join(old.select(*KEY), KEY, "left_anti").withColumn("_deleted", F.lit(True))
             images = old.withColumn("_deleted", F.lit(False)).unionByName(gone)
