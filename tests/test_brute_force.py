@@ -61,3 +61,13 @@ def test_strict_parse_equals_tolerant_parse_on_clean_messages(spark):
     tolerant = devices.messages_without_malformed(clean_log)
     assert strict.count() == tolerant.count()
     assert strict.exceptAll(tolerant).count() == 0
+
+
+def test_quarantine_folder_holds_exactly_the_bad_records(spark):
+    log = load(spark, data_dir("odd"), "device_messages")
+    parsed = devices.parse_messages(log)
+    path = scratch_path(spark, "quarantine")
+    good = devices.split_quarantine(parsed, path)
+    bad = spark.read.parquet(path)
+    assert bad.count() + good.count() == log.count()
+    assert bad.count() == parsed.where(F.col("corrupt_record").isNotNull()).count() > 0
