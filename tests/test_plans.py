@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from flowkit.operators.summarise import top_n
 from flowkit.plans import retail, storage, trips
 
 
 def executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan as ``explain`` prints it after the query ran (the final adaptive plan)."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_zone_lookup_broadcasts_zones_and_never_shuffles_trips(spark, root):

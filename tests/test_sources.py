@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -137,7 +139,10 @@ def test_partitioned_table_names_its_files(spark):
     assert stored.columns == trips.columns and stored.exceptAll(trips).count() == 0
     files = with_source_file(spark.table(name)).select("vendor_id", "source_file").distinct().collect()
     assert all(f"vendor_id={r.vendor_id}" in r.source_file for r in files if r.vendor_id is not None)
-    plan = spark.table(name).where("vendor_id = 2")._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spark.table(name).where("vendor_id = 2").explain()
+    plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan
 
 
