@@ -7,7 +7,7 @@ alike.  No Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,8 +103,9 @@ def band(value: str | Column, bands: Sequence[tuple[float, str]] = RATING_BANDS,
     expr = None
     for bound, label in bands:
         expr = F.when(v >= bound, F.lit(label)) if expr is None else expr.when(v >= bound, F.lit(label))
-    expr = (expr if expr is not None else F).when(v.isNotNull(), F.lit(below))
-    return expr
+    if expr is None:
+        return F.when(v.isNotNull(), F.lit(below))
+    return expr.when(v.isNotNull(), F.lit(below))
 
 
 def name_case(c: str | Column, sep: str = ",") -> Column:
@@ -120,10 +121,3 @@ def name_case(c: str | Column, sep: str = ",") -> Column:
     )
     return F.array_join(cased, sep)
 
-
-def null_safe_row_equal(left: Iterable[Column], right: Iterable[Column]) -> Column:
-    """True when every pair of columns is equal, nulls counting as equal."""
-    expr = F.lit(True)
-    for a, b in zip(left, right, strict=True):
-        expr = expr & a.eqNullSafe(b)
-    return expr

@@ -45,10 +45,3 @@ def flatten(df: DataFrame, fields: Mapping[str, str] | Sequence[str], keep: Sequ
         fields = {p.rsplit(".", 1)[-1]: p for p in fields}
     return df.select(*[F.col(k) for k in keep], *[F.col(p).alias(n) for n, p in fields.items()])
 
-
-def struct_fields(df: DataFrame, struct_col: str) -> list[str]:
-    """Dotted paths of every field of a struct column, in schema order."""
-    dtype = df.schema[struct_col].dataType
-    if not isinstance(dtype, StructType):
-        raise TypeError(f"{struct_col} is not a struct")
-    return [f"{struct_col}.{f.name}" for f in dtype.fields]
