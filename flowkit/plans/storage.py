@@ -52,6 +52,25 @@ def trip_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     return store_partitioned(trips, table, scratch_path(spark, table), "vendor_id")
 
 
+VENDOR_ZONE_REVENUE_SQL = """
+SELECT pu_location_id, COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+FROM yellow_trips WHERE vendor_id = 2 GROUP BY pu_location_id
+"""
+
+
+def vendor_zone_revenue(spark: SparkSession, root: str, vendor: int = 2) -> DataFrame:
+    """Trips and exact revenue per pickup zone for one vendor, from trips stored per vendor folder.
+
+    The literal vendor filter becomes a partition filter, so only that
+    vendor's folder is listed and read.
+    """
+    table = unique_name("trips_by_vendor")
+    stored = store_partitioned(load(spark, root, "yellow_trips"), table, scratch_path(spark, table), "vendor_id")
+    one = stored.where(F.col("vendor_id") == vendor).select("pu_location_id", "total_amount")
+    return one.groupBy("pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast("decimal(28,6)")).cast("double").alias("revenue"))
+
+
 def borough_trips(trips_table: DataFrame, zones: DataFrame, borough: str) -> DataFrame:
     """Trips and revenue per zone of one borough from a table partitioned by pickup zone.
 

@@ -56,3 +56,8 @@ def test_rank_filter_becomes_group_limit(spark):
     df = spark.range(1000).selectExpr("id % 7 AS g", "CAST(id AS DOUBLE) AS v")
     plan = executed(top_n(df, ["g"], "v", 2))
     assert "WindowGroupLimit" in plan
+
+
+def test_vendor_filter_prunes_folders(spark, root):
+    plan = executed(storage.vendor_zone_revenue(spark, root))
+    assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan and "= 2)" in plan
