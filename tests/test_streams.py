@@ -113,3 +113,19 @@ def test_available_now_reads_every_file_once(spark):
 def test_scratch_paths_are_fresh(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and not os.path.exists(local_path(a))
+
+
+def test_ride_stream_on_processing_time_triggers(spark):
+    from flowkit.plans import ride_stream
+    from flowkit.streaming.runner import every
+
+    rides = load(spark, data_dir("sf0.001"), "ride_events")
+    drop = scratch_path(spark, "rides")
+    (rides.repartition(3).write.option("timestampFormat", TIMESTAMP_FORMAT).json(drop))
+    detail, counts = ride_stream.run_ride_stream(spark, drop, Work(scratch_path(spark, "ride-work")),
+                                                 detail_trigger=every(1), counts_trigger=every(1))
+    assert detail.exceptAll(ride_stream.ride_detail(rides)).count() == 0
+    assert detail.count() == ride_stream.ride_detail(rides).count()
+    got = {r.pickup_location_id: r["count"] for r in counts.collect()}
+    want = {r.pickup_location_id: r["count"] for r in ride_stream.zone_counts(rides).collect()}
+    assert got == want
