@@ -199,12 +199,12 @@ class VersionedTable:
 
     # --- writing ------------------------------------------------------------------------------
 
-    def _write_images(self, version: int, images: DataFrame, check_keys: bool = False) -> tuple[int, int]:
+    def _write_images(self, version: int, images: DataFrame) -> tuple[int, int]:
         """Write a version's row images, then validate what was written.
 
-        Validation reads only the changed rows.  If a rule is broken (or, with
-        ``check_keys``, a row got two images) the version is not committed:
-        readers never see it and the next write replaces its folder.
+        Validation reads only the changed rows.  If a rule is broken the
+        version is not committed: readers never see it and the next write
+        replaces its folder.
         Returns (images, images of rows born in this version).
         """
         path = f"{self.changes_path}/_version={version}"
@@ -214,14 +214,10 @@ class VersionedTable:
         live = ~F.col("_deleted")
         checks = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")]
         checks += [F.count_if(live & breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
-        if check_keys:
-            checks.append(F.count_distinct(*[F.col(k) for k in KEY]).alias("keys"))
         stats = written.agg(*checks).first()
         broken = {n: stats[f"r{i}"] for i, n in enumerate(rules) if stats[f"r{i}"]}
         if broken:
             raise RuleViolation(f"rows break table rules: {broken}; nothing was committed")
-        if check_keys and stats["keys"] != stats["n"]:
-            raise RuleViolation("a target row matches more than one source row; nothing was committed")
         return stats["n"], stats["born"]
 
     def load(self, df: DataFrame, quarantine: str | None = None) -> int:
@@ -326,20 +322,25 @@ class VersionedTable:
         v = self._next()
         target = self.read(with_keys=True)
         keyed = source.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on)))
-        src = keyed.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update])
-        matched = target.join(maybe_broadcast(src), list(on), "inner")
-        updated = matched.withColumns({c: F.col(f"_src_{c}") for c in update}).drop(
-            *[f"_src_{c}" for c in update]).withColumn("_deleted", F.lit(False))
-        matched_keys = matched.select(*on).distinct()
-        new = source.join(matched_keys, list(on), "left_anti")
-        if insert_when is not None:
-            cond = F.expr(insert_when) if isinstance(insert_when, str) else insert_when
-            new = new.where(F.coalesce(cond, F.lit(False)))
-        inserted = (new.select(*self.columns).withColumn("_born", F.lit(v).cast("int"))
-                    .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
-        images = updated.select(*KEY, *self.columns, "_deleted").unionByName(
-            inserted.select(*KEY, *self.columns, "_deleted"))
-        n, n_ins = self._write_images(v, images, check_keys=True)
+        src = maybe_broadcast(keyed.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update]))
+        # Keys present on both sides: a scan of the target's key columns only.
+        matched_keys = target.select(*on).join(src.select(*on), list(on), "left_semi").distinct()
+        with cached(matched_keys):
+            repeated = keyed.groupBy(*on).count().where(F.col("count") > 1).select(*on)
+            if repeated.join(matched_keys, list(on), "left_semi").limit(1).count():
+                raise RuleViolation("a target row matches more than one source row; nothing was written")
+            updated = (target.join(src, list(on), "inner")
+                       .withColumns({c: F.col(f"_src_{c}") for c in update})
+                       .drop(*[f"_src_{c}" for c in update]).withColumn("_deleted", F.lit(False)))
+            new = source.join(matched_keys, list(on), "left_anti")
+            if insert_when is not None:
+                cond = F.expr(insert_when) if isinstance(insert_when, str) else insert_when
+                new = new.where(F.coalesce(cond, F.lit(False)))
+            inserted = (new.select(*self.columns).withColumn("_born", F.lit(v).cast("int"))
+                        .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
+            images = updated.select(*KEY, *self.columns, "_deleted").unionByName(
+                inserted.select(*KEY, *self.columns, "_deleted"))
+            n, n_ins = self._write_images(v, images)
         self._commit(v, "MERGE", n)
         return n - n_ins, n_ins
 
