@@ -142,3 +142,14 @@ def test_json_parse_and_explode(spark):
     flat = flatten(parsed, {"k": "j.k", "xs": "j.xs"})
     assert sorted(r.k for r in flat.collect() if r.k is not None) == [1, 2]
     assert sorted(r.item.v for r in explode_items(flat, "xs").collect()) == [2, 3]
+
+
+def test_stack_aligns_typed_and_text_frames(spark):
+    from flowkit.operators.relate import stack, union_distinct
+
+    typed = spark.createDataFrame([(1, dt.datetime(2022, 10, 1, 8, 0))], "zone int, at timestamp")
+    text = spark.createDataFrame([("2", "2022-10-01 09:00:00"), ("2", "2022-10-01 09:00:00")], "zone string, at string")
+    out = stack({"typed": typed, "text": text}, columns={"zone": "int", "at": "timestamp"})
+    assert dict(out.dtypes) == {"source": "string", "zone": "int", "at": "timestamp"}
+    assert out.count() == 3 and out.where("source = 'text'").count() == 2
+    assert union_distinct(typed.select("zone"), text.select(F.col("zone").cast("int"))).count() == 2
