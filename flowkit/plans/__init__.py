@@ -1,0 +1 @@
+"""The jobs, one module per subject; each returns a DataFrame."""

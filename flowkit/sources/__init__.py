@@ -1,0 +1 @@
+"""Readers and writers: files with declared schemas, catalog tables, JDBC and message logs."""
