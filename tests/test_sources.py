@@ -169,3 +169,12 @@ def test_console_sink_reports_progress(spark):
                    trigger=AVAILABLE_NOW)
     run_together([q])
     assert sum(p["numInputRows"] for p in q.recentProgress) == 10
+
+
+def test_shuffle_partitions_is_scoped(spark):
+    from flowkit.session import shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffle_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
