@@ -71,3 +71,20 @@ def test_quarantine_folder_holds_exactly_the_bad_records(spark):
     bad = spark.read.parquet(path)
     assert bad.count() + good.count() == log.count()
     assert bad.count() == parsed.where(F.col("corrupt_record").isNotNull()).count() > 0
+
+
+def test_device_means_skip_empty_bad_and_failed_readings(spark):
+    # Made-up log records: one good reading, an empty device array, truncated JSON and a failed reading.
+    values = [
+        '{"customerId":"C1","data":{"devices":[{"deviceId":"D1","measure":"C","status":"SUCCESS",'
+        '"temperature":20}]},"eventId":"e1","eventTime":"2023-01-02 10:00:00.000000"}',
+        '{"customerId":"C2","data":{"devices":[]},"eventId":"e2","eventTime":"2023-01-02 10:00:00.000000"}',
+        '{"customerId":"C3","data":{"devi',
+        '{"customerId":"C4","data":{"devices":[{"deviceId":"D4","measure":"C","status":"ERROR",'
+        '"temperature":99}]},"eventId":"e4","eventTime":"2023-01-02T10:00:00Z"}',
+        None,
+    ]
+    rows = [(None if v is None else bytearray(v.encode()), i) for i, v in enumerate(values)]
+    log = spark.createDataFrame(rows, "value binary, offset long")
+    out = [tuple(r) for r in devices.daily_temperature(log).collect()]
+    assert len(out) == 1 and out[0][0] == "C1" and out[0][3] == 20.0
