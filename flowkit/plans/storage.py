@@ -201,8 +201,9 @@ def layout_profile(df: DataFrame, key: str, strategy: str) -> DataFrame:
         F.min("rows").alias("smallest"), F.max("rows").alias("largest"))
     split = (tagged.groupBy("_k").agg(F.count_distinct("_p").alias("parts"))
              .agg(F.count_if(F.col("parts") > 1).alias("keys_split")))
-    return sizes.crossJoin(split).select(F.lit(strategy).alias("strategy"), "partitions", "total_rows", "smallest",
-                                         "largest", "keys_split")
+    both = sizes.unionByName(split, allowMissingColumns=True)
+    return both.agg(F.lit(strategy).alias("strategy"), *[F.max(c).alias(c) for c in
+                                                        ("partitions", "total_rows", "smallest", "largest", "keys_split")])
 
 
 def trip_partition_profile(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
