@@ -178,3 +178,11 @@ def test_shuffle_partitions_is_scoped(spark):
     with shuffle_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_database_read_split_on_a_timestamp(spark):
+    url = f"jdbc:derby:memory:{unique_name('db')};create=true"
+    orders = load(spark, data_dir("sf0.001"), "orders").select("o_orderkey", "o_orderdate")
+    write_jdbc(orders, url, "ORDER_DATES")
+    back = read_jdbc(spark, url, "ORDER_DATES", split_column="o_orderdate", partitions=3)
+    assert back.rdd.getNumPartitions() == 3 and back.count() == orders.count()
