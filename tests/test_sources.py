@@ -186,3 +186,14 @@ def test_database_read_split_on_a_timestamp(spark):
     write_jdbc(orders, url, "ORDER_DATES")
     back = read_jdbc(spark, url, "ORDER_DATES", split_column="o_orderdate", partitions=3)
     assert back.rdd.getNumPartitions() == 3 and back.count() == orders.count()
+
+
+def test_cached_computes_once_and_releases(spark):
+    from flowkit.operators.layout import cached
+
+    df = load(spark, data_dir("sf0.001"), "orders").groupBy("o_orderstatus").count()
+    with cached(df) as kept:
+        assert kept.is_cached
+        first, second = kept.collect(), kept.collect()
+        assert sorted(first) == sorted(second)
+    assert not df.is_cached
