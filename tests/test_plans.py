@@ -61,3 +61,16 @@ def test_rank_filter_becomes_group_limit(spark):
 def test_vendor_filter_prunes_folders(spark, root):
     plan = executed(storage.vendor_zone_revenue(spark, root))
     assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan and "= 2)" in plan
+
+
+def test_versioned_reads_prune_base_and_log(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from flowkit.plans import trip_table
+
+    table = trip_table.build(spark, data_dir("sf0.001")).table
+    trip_table.apply_update(table)
+    plan = executed(table.read(with_keys=True).where(F.col("vendor_id") == 3))
+    assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan
+    assert "(_version#" in plan and "<= 1)" in plan
