@@ -128,6 +128,13 @@ class KeyFileWriter:
 
 def to_key_files(df: DataFrame, folder: str, key: str, checkpoint: str, mode: str = "update",
                  name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep one file per ``key`` value holding its latest row, written on the executors."""
+    """Keep one file per ``key`` value holding its latest row, written on the executors.
+
+    The writer uses plain file calls, so ``folder`` must be a file system
+    mounted on every executor (a ``file:`` path or no scheme); other
+    storage schemes are refused rather than written to a local folder.
+    """
+    if "://" in folder and not folder.startswith("file:"):
+        raise ValueError(f"per-key files need a mounted shared folder, not {folder}")
     ship_package(df.sparkSession)
     return _writer(df, checkpoint, mode, name, trigger).foreach(KeyFileWriter(folder, key)).start()

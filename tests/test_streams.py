@@ -129,3 +129,11 @@ def test_ride_stream_on_processing_time_triggers(spark):
     got = {r.pickup_location_id: r["count"] for r in counts.collect()}
     want = {r.pickup_location_id: r["count"] for r in ride_stream.zone_counts(rides).collect()}
     assert got == want
+
+
+def test_key_files_refuse_unmounted_storage(spark):
+    from flowkit.streaming.sinks import to_key_files
+
+    src = stream_csv(spark, scratch_path(spark, "none"), "k string")
+    with pytest.raises(ValueError):
+        to_key_files(src.groupBy("k").count(), "hdfs://namenode/keys", "k", scratch_path(spark, "ck"))
