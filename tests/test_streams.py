@@ -134,6 +134,6 @@ def test_ride_stream_on_processing_time_triggers(spark):
 def test_key_files_refuse_unmounted_storage(spark):
     from flowkit.streaming.sinks import to_key_files
 
-    src = stream_csv(spark, scratch_path(spark, "none"), "k string")
+    src = spark.readStream.format("rate").load().select(F.col("value").cast("string").alias("k"))
     with pytest.raises(ValueError):
         to_key_files(src.groupBy("k").count(), "hdfs://namenode/keys", "k", scratch_path(spark, "ck"))
