@@ -46,7 +46,7 @@ WITH w AS (
 SELECT timezone('UTC', window_start) AS window_start,
        timezone('UTC', window_start + INTERVAL {size} SECOND) AS window_end, name,
        CAST(SUM(CAST(close AS DECIMAL(28,6))) AS DOUBLE) / COUNT(close) AS avg_close
-FROM w GROUP BY ALL ORDER BY window_start, name
+FROM w GROUP BY ALL ORDER BY window_start, name NULLS FIRST
 """
 
 WEEK_S, THREE_DAYS_S = 7 * 86400, 3 * 86400

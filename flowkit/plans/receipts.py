@@ -67,7 +67,7 @@ WITH t AS (SELECT city, branch, rating, epoch({_receipt_time_sql()})::BIGINT AS
            WHERE e < (e // 30 - k) * 30 + 60)
 SELECT timezone('UTC', to_timestamp(s)) AS window_start, timezone('UTC', to_timestamp(s + 60)) AS window_end,
        city, branch, CAST(SUM(CAST(rating AS DECIMAL(28,6))) AS DOUBLE) / COUNT(rating) AS avg_rating
-FROM w GROUP BY ALL ORDER BY avg_rating, city
+FROM w GROUP BY ALL ORDER BY avg_rating NULLS FIRST, city NULLS FIRST
 """
 
 
