@@ -80,8 +80,8 @@ def hourly_sales(receipts: DataFrame) -> DataFrame:
 
 
 SUPERMARKET_HOURLY_SALES_SQL = f"""
-SELECT timezone('UTC', date_trunc('hour', {_receipt_time_sql()}::TIMESTAMPTZ)) AS window_start,
-       timezone('UTC', date_trunc('hour', {_receipt_time_sql()}::TIMESTAMPTZ) + INTERVAL 1 HOUR) AS window_end,
+SELECT date_trunc('hour', {_receipt_time_sql()}) AS window_start,
+       date_trunc('hour', {_receipt_time_sql()}) + INTERVAL 1 HOUR AS window_end,
        branch, COUNT(*) AS receipts, CAST(SUM(quantity) AS BIGINT) AS quantity,
        CAST(SUM(CAST(total AS DECIMAL(28,6))) AS DOUBLE) AS sales
 FROM supermarket_sales WHERE {_receipt_time_sql()} IS NOT NULL GROUP BY ALL

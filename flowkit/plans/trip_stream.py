@@ -12,8 +12,8 @@ from flowkit.streaming.sources import stream_parquet
 from flowkit.streaming.windows import window_agg
 
 ZONE_HOURLY_DEMAND_SQL = """
-SELECT timezone('UTC', date_trunc('hour', pickup_datetime)) AS window_start,
-       timezone('UTC', date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR) AS window_end,
+SELECT date_trunc('hour', timezone('UTC', pickup_datetime)) AS window_start,
+       date_trunc('hour', timezone('UTC', pickup_datetime)) + INTERVAL 1 HOUR AS window_end,
        pu_location_id, COUNT(*) AS trips, CAST(SUM(CAST(total_amount AS DECIMAL(28,6))) AS DOUBLE) AS revenue
 FROM yellow_trips WHERE pickup_datetime IS NOT NULL AND pu_location_id IS NOT NULL GROUP BY ALL
 """
