@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Six fractional digits, so text output keeps microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -55,6 +55,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     ``corrupt_col``; ``drop`` discards them; ``fail`` aborts the read.
     """
     mode = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}[on_error]
+    if on_error == "keep" and schema is not None:
+        schema = _with_text_field(schema, corrupt_col)
     reader = spark.read.option("multiLine", multiline).option("mode", mode)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
@@ -65,6 +67,17 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
+def _with_text_field(schema: StructType | str, name: str) -> StructType | str:
+    """The schema with a text field ``name`` added if it lacks one (where bad lines keep their text)."""
+    if isinstance(schema, StructType):
+        if name in schema.fieldNames():
+            return schema
+        return StructType(list(schema.fields) + [StructField(name, StringType())])
+    if name in schema:
+        return schema
+    return f"{schema}, `{name}` string"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True,
               timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write CSV with a header and microsecond timestamps; overwrite replaces a previous run."""

@@ -197,3 +197,14 @@ def test_cached_computes_once_and_releases(spark):
         first, second = kept.collect(), kept.collect()
         assert sorted(first) == sorted(second)
     assert not df.is_cached
+
+
+def test_json_keep_mode_adds_the_raw_text_column(spark):
+    # Made-up JSON lines; the second one is deliberately truncated.
+    path = scratch_path(spark, "bad-json-2")
+    os.makedirs(local_path(path))
+    with open(os.path.join(local_path(path), "lines.json"), "w") as fh:
+        fh.write('{"id": 1}\n{"id": \n')
+    kept = read_json(spark, path, schema="id long", on_error="keep").cache()
+    assert "_corrupt_record" in kept.columns
+    assert kept.where("_corrupt_record IS NOT NULL").count() == 1
