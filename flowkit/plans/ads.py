@@ -135,36 +135,44 @@ def _run_totals(spark: SparkSession, totals: DataFrame, work: Work, trigger: dic
 
 
 def run_recent(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Stream recent adverts as a renamed projection into Parquet files."""
     return _run_rows(spark, recent_ads(ad_stream(spark, drop_dir)), work, trigger)
 
 
 def run_price_tier(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Stream recent priced adverts with their price tier into Parquet files."""
     return _run_rows(spark, priced_tiers(ad_stream(spark, drop_dir)), work, trigger)
 
 
 def run_full_drive(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Stream recent priced all-wheel-drive adverts, selected in SQL, into Parquet files."""
     return _run_rows(spark, full_drive_sql(spark, ad_stream(spark, drop_dir)), work, trigger)
 
 
 def run_count_by_make(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Running count of adverts per make (complete mode)."""
     return _run_totals(spark, count_by_make(ad_stream(spark, drop_dir)), work, trigger)
 
 
 def run_count_by_year(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Running count of adverts per year, newest first (complete mode)."""
     out = _run_totals(spark, count_by_year(ad_stream(spark, drop_dir)), work, trigger)
     return out.orderBy(F.col("year").desc_nulls_last())
 
 
 def run_avg_price_year_make(spark: SparkSession, drop_dir: str, work: Work,
                             trigger: dict | None = None) -> DataFrame:
+    """Running mean price per year and make, both descending (complete mode)."""
     out = _run_totals(spark, avg_price_year_make(ad_stream(spark, drop_dir)), work, trigger)
     return out.orderBy(F.col("year").desc(), F.col("car").desc())
 
 
 def run_price_stats(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Running mean, min and max price per make after 2013, in SQL (complete mode)."""
     return _run_totals(spark, price_stats_sql(spark, ad_stream(spark, drop_dir)), work, trigger)
 
 
 def run_last_seen(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Running mean price and latest batch time per body type, sorted by the mean."""
     out = _run_totals(spark, last_seen_by_body(ad_stream(spark, drop_dir)), work, trigger)
     return out.orderBy(F.col("avg_price").asc())

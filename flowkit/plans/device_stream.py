@@ -26,6 +26,7 @@ def run_daily_temperature(spark: SparkSession, log: DataFrame, work: Work, trigg
 
 def run_daily_temperature_from_files(spark: SparkSession, log_dir: str, work: Work,
                                      trigger: dict | None = None) -> DataFrame:
+    """Daily means over a log exported as Parquet files."""
     return run_daily_temperature(spark, stream_log_files(spark, log_dir), work, trigger)
 
 
@@ -43,5 +44,6 @@ def closed_days(log: DataFrame, lateness: str = "3 days") -> DataFrame:
 
 def run_daily_temperature_closed(spark: SparkSession, log_dir: str, work: Work, lateness: str = "3 days",
                                  trigger: dict | None = None) -> DataFrame:
+    """Daily means emitted once each day closes under the watermark (append mode)."""
     run_append(closed_days(stream_log_files(spark, log_dir), lateness), work, trigger=trigger)
     return read_output(spark, work)

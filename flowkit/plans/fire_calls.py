@@ -68,6 +68,7 @@ FIRE_CALLS_DISTINCT_TYPES_SQL = "SELECT DISTINCT call_type FROM fire_calls"
 
 
 def fire_calls_distinct_types(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct call type, compared exactly; null once if present."""
     return distinct_values(calls(spark, root), ["call_type"])
 
 

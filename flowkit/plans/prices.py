@@ -28,6 +28,7 @@ FROM stock_prices GROUP BY name
 
 
 def avg_close(prices: DataFrame) -> DataFrame:
+    """Exact mean close per ticker."""
     return prices.groupBy("name").agg(exact_mean("close").alias("avg_close"))
 
 
@@ -55,19 +56,23 @@ STOCK_SLIDING_CLOSE_SQL = _WINDOW_SQL.format(slide=THREE_DAYS_S, size=WEEK_S, re
 
 
 def run_avg_close(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Running mean close per ticker (complete mode)."""
     run_complete(avg_close(price_stream(spark, drop_dir)), work, trigger)
     return read_output(spark, work)
 
 
 def run_windowed_close(spark: SparkSession, drop_dir: str, work: Work, slide: str | None = None,
                        trigger: dict | None = None) -> DataFrame:
+    """Mean close per ticker and window (complete mode), sorted by window start and ticker."""
     run_complete(windowed_close(price_stream(spark, drop_dir), slide=slide), work, trigger)
     return read_output(spark, work).orderBy("window_start", "name")
 
 
 def run_weekly_close(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Mean close per ticker in 7-day tumbling windows."""
     return run_windowed_close(spark, drop_dir, work, None, trigger)
 
 
 def run_sliding_close(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Mean close per ticker in 7-day windows sliding by 3 days."""
     return run_windowed_close(spark, drop_dir, work, "3 days", trigger)

@@ -89,16 +89,19 @@ FROM supermarket_sales WHERE {_receipt_time_sql()} IS NOT NULL GROUP BY ALL
 
 
 def run_rating_bands(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Stream every receipt's rating band into Parquet files."""
     run_append(rating_bands(receipt_stream(spark, drop_dir)), work, trigger=trigger)
     return read_output(spark, work)
 
 
 def run_rating_windows(spark: SparkSession, drop_dir: str, work: Work, time_source: str = "event",
                        trigger: dict | None = None) -> DataFrame:
+    """Mean rating per city and branch in sliding one-minute windows (complete mode)."""
     run_complete(rating_windows(receipt_stream(spark, drop_dir), time_source=time_source), work, trigger)
     return read_output(spark, work).orderBy("avg_rating", "city")
 
 
 def run_hourly_sales(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Receipts, units and sales per branch and hour (complete mode)."""
     run_complete(hourly_sales(receipt_stream(spark, drop_dir)), work, trigger)
     return read_output(spark, work)

@@ -92,5 +92,6 @@ def distinct_cabs(rides: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def run_distinct_cabs(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Rides and approximate distinct cabs per pickup zone over the ride stream (complete mode)."""
     run_complete(distinct_cabs(ride_stream(spark, drop_dir, None)), work, trigger)
     return read_output(spark, work)

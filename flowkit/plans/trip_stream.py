@@ -34,5 +34,6 @@ def hourly_demand(trips: DataFrame, watermark: str | None = None) -> DataFrame:
 
 
 def run_hourly_demand(spark: SparkSession, drop_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Trips and revenue per pickup zone and hour over a stream of trip files (complete mode)."""
     run_complete(hourly_demand(stream_parquet(spark, drop_dir, TRIPS)), work, trigger)
     return read_output(spark, work)

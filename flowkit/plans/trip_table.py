@@ -38,6 +38,7 @@ def as_trip_table_rows(trips: DataFrame) -> DataFrame:
 
 
 def create_trip_table(spark: SparkSession, path: str, name: str | None = None) -> VersionedTable:
+    """An empty versioned trip table: partitioned by vendor, vendor column commented, pickup zone required."""
     return VersionedTable.create(spark, name or unique_name("trips"), path, TRIP_TABLE,
                                  partition_by=["vendor_id"], comments=COMMENTS, not_null=["pickup_location_id"])
 
@@ -58,18 +59,26 @@ def build(spark: SparkSession, root: str) -> TripTableRun:
 
 
 def corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The trip correction feed."""
     return load(spark, root, "trip_changes")
 
 
 def apply_update(table: VersionedTable) -> int:
+    """Version: vendor 3's trips from zone 249 get two passengers."""
     return table.update((F.col("vendor_id") == 3) & (F.col("pickup_location_id") == 249), {"passenger_count": 2.0})
 
 
 def apply_delete(table: VersionedTable) -> int:
+    """Version: vendor 3's trips from zone 151 are removed."""
     return table.delete((F.col("vendor_id") == 3) & (F.col("pickup_location_id") == 151))
 
 
 def apply_merge(table: VersionedTable, changes: DataFrame) -> tuple[int, int]:
+    """Version: corrections merged on vendor and pickup zone.
+
+    Matched rows take the new payment type; unmatched corrections picked up
+    from March 2022 are inserted.
+    """
     return table.merge(changes, MERGE_KEYS, ["payment_type"],
                        insert_when=F.col("pickup_time") >= F.lit(INSERT_FROM).cast("timestamp"))
 
@@ -88,44 +97,53 @@ def full_sequence(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def trip_table_build(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after the load (version 0)."""
     return build(spark, root).table.read()
 
 
 def trip_table_update(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after the load and the update."""
     table = build(spark, root).table
     apply_update(table)
     return table.read()
 
 
 def trip_table_delete(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after the load and the delete."""
     table = build(spark, root).table
     apply_delete(table)
     return table.read()
 
 
 def trip_table_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after the load and the merge of the correction feed."""
     table = build(spark, root).table
     apply_merge(table, corrections(spark, root))
     return table.read()
 
 
 def trip_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of the full write sequence, newest first."""
     return full_sequence(spark, root).history()
 
 
 def trip_table_as_of(spark: SparkSession, root: str, version: int = 2) -> DataFrame:
+    """The table as it stood at ``version`` after the full write sequence."""
     return full_sequence(spark, root).read(version)
 
 
 def trip_table_as_of_time(spark: SparkSession, root: str, when: dt.datetime) -> DataFrame:
+    """The table as it stood at time ``when`` after the full write sequence."""
     return full_sequence(spark, root).read(as_of=when)
 
 
 def trip_table_restore(spark: SparkSession, root: str) -> DataFrame:
+    """The table after the full write sequence, whose last version restores version 1."""
     return full_sequence(spark, root).read()
 
 
 def trip_table_describe(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table's columns after the load."""
     return build(spark, root).table.describe()
 
 
