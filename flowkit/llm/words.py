@@ -34,7 +34,7 @@ def let(value: Column, body) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash of each word, in order."""
-    return F.transform(word_array(text), F.xxhash64)
+    return F.transform(word_array(text), lambda word: F.xxhash64(word))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
