@@ -14,9 +14,9 @@ divide nothing.  The join therefore narrows the space first:
    fall into one family.  Two sets at the threshold miss each other with a
    chance below one in a million.
 3. Large families are divided by pivots: a set belongs to the region of its
-   nearest pivot, and also to every region whose pivot is at most twice the link
-   distance further.  By the triangle inequality each link then lies within some
-   region.  Regions that are still large are divided again.
+   nearest pivot, and also to earlier regions whose pivot is at most twice the
+   link distance further.  By the triangle inequality each link then lies within
+   some region.  Regions that are still large are divided again.
 4. Within a region the similarities are counted exactly on the whole sets.
    Distances to a pivot rule out pairs there too.
 
@@ -128,7 +128,7 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets of a cell whose sketches agree.
+    """Links that connect the sets of a cell whose sketches agree, each to the rest of its family once.
 
     A set whose sketch is nearly that of an earlier one is not compared again:
     what links with it also comes near the earlier one.
@@ -138,11 +138,14 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, MINIMA)
         pairs = []
         for start, end in _runs(table, "key"):
-            waiting = np.arange(start, end)
+            waiting, part = np.arange(start, end), np.arange(end)  # part: what links so far connect
             while len(waiting) > 1:
                 first, waiting = waiting[0], waiting[1:]
                 agree = (sketches[waiting] == sketches[first]).sum(1)
-                pairs += [(int(nodes[first]), int(n)) for n in nodes[waiting[agree >= ALIKE]]]
+                near = waiting[(agree >= ALIKE) & (part[waiting] != part[first])]
+                others, at = np.unique(part[near], return_index=True)
+                pairs += [(int(nodes[first]), int(n)) for n in nodes[near[at]]]
+                part[start:end][np.isin(part[start:end], others)] = part[first]
                 waiting = waiting[agree < ABSORBED]
         yield _links(pairs)
 
@@ -210,21 +213,37 @@ def _sets(width: int):
 
 
 def divided(points: DataFrame, least: Fraction, region: int = REGION) -> DataFrame:
-    """Divide regions of more than ``region`` sets by pivots (columns ``region``, ``node``, ``shingles``)."""
+    """Divide regions of more than ``region`` sets (columns ``region``, ``node``, ``shingles``).
+
+    A set joins the region of its nearest pivot and those of earlier pivots within
+    twice the link distance more, so any two linked sets share one.  Where pivots
+    lie too close together to divide a region, its sets are dealt into blocks and
+    every two blocks meet instead.
+    """
     reach = F.lit(2 * (1 - float(least)) + 1e-9)
     for _ in range(DIVISIONS):
-        large = points.groupBy("region").count().where(F.col("count") > region).select("region")
-        if large.isEmpty():
+        sizes = points.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > region)
+        if sizes.isEmpty():
             break
-        pivots = points.join(large, "region", "left_semi").groupBy("region").agg(F.array(*[
+        pivots = points.join(sizes, "region").groupBy("region", "size").agg(F.array(*[
             F.min_by("shingles", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)]).alias("pivots"))
         away = F.transform("pivots", lambda p: 1 - F.size(F.array_intersect(p, "shingles")) / F.size(
             F.array_union(p, "shingles")))
         placed = points.join(pivots, "region", "left").withColumn("away", away)
+        home = F.array_position("away", F.array_min("away")) - 1
         near = F.filter(F.transform("away", lambda d, k: F.when(
-            d <= F.array_min("away") + reach, F.xxhash64("region", k))), lambda r: r.isNotNull())
-        points = stored(placed.select(F.explode(F.coalesce(F.array_distinct(near), F.array("region"))).alias("region"),
-                                      "node", "shingles"), "regions")
+            (k <= home) & (d <= F.array_min("away") + reach), F.xxhash64("region", k))), lambda r: r.isNotNull())
+        placed = stored(placed.select("region", "node", "shingles", "size", near.alias("near")), "regions")
+        parts = placed.where("size is not null").select("region", "size", F.explode("near").alias("part"))
+        useful = parts.groupBy("region", "size", "part").count().groupBy("region", "size").agg(
+            (F.max("count") * 4 <= F.col("size") * 3).alias("useful")).drop("size")
+        blocks = F.ceil(F.col("size") * 2 / region).cast("int")
+        own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+        meetings = F.transform(F.array_remove(F.sequence(F.lit(0), blocks - 1), own),
+                               lambda other: F.xxhash64("region", F.least(own, other), F.greatest(own, other)))
+        target = F.when(F.col("size").isNull(), F.array("region")).when(F.col("useful"), F.col("near")).otherwise(meetings)
+        points = stored(placed.join(useful, "region", "left").select(
+            F.explode(target).alias("region"), "node", "shingles"), "regions")
     return points
 
 
