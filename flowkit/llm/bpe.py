@@ -21,8 +21,9 @@ import tempfile
 import unicodedata
 import uuid
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ from flowkit.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-REMEMBERED = 200_000  # words a task keeps at hand before it starts afresh
+REMEMBERED = 300_000  # words a task keeps at hand before it starts afresh
+LONG = 64  # letters from which a word is merged by itself
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Characters with the Unicode property White_Space.
@@ -63,6 +65,13 @@ class Merger:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.letters = byte_letters()
+        # The same merges as arrays, for merging many words at once: ids of a byte within and at the end of a word,
+        # pairs of ids sorted, their ranks, and the id that each rank yields.
+        self.byte_ids = [np.array([self.ids[c + end] for c in self.letters]) for end in ("", END)]
+        keys = np.array([self.ids[a] << 20 | self.ids[b] for a, b in self.ranks])
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.pair_ranks]
+        self.merged = np.array([self.ids[a + b] for a, b in self.ranks])
         self.pieces = regex.compile(PIECES)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
@@ -92,6 +101,46 @@ class Merger:
                 heapq.heappush(heap, (rank, h, (parts[h], parts[i])))
         return [self.ids[p] for p in parts if p is not None]
 
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of many words at once; each step merges one pair in every word that still has one."""
+        sizes = np.array([len(w) for w in words])
+        raw = np.frombuffer(b"".join(words), np.uint8)
+        ids, last = self.byte_ids[0][raw], np.cumsum(sizes) - 1
+        ids[last] = self.byte_ids[1][raw[last]]
+        word, done = np.repeat(np.arange(len(words)), sizes), []
+
+        def pairs(at: np.ndarray) -> np.ndarray:
+            """Place of the pair that starts at each position in the list of merges, or its length."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            key = ids[at] << 20 | ids[after]
+            found = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+            real = (self.pair_keys[found] == key) & (after > at) & (word[after] == word[at])
+            return np.where(real, self.pair_ranks[found], len(self.merged))
+
+        rank = pairs(np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            counts = np.diff(np.append(starts, len(ids)))
+            best = np.minimum.reduceat(rank, starts)
+            going = np.repeat(best < len(self.merged), counts)
+            done.append((word[~going], ids[~going]))
+            least = np.repeat(best, counts)[going]
+            ids, word, rank = ids[going], word[going], rank[going]
+            hits = np.flatnonzero(rank == least)
+            hits = hits[np.append(True, word[hits][1:] != word[hits][:-1])[:len(hits)]]  # the leftmost of each word
+            ids[hits] = self.merged[rank[hits]]
+            stay = np.ones(len(ids), bool)
+            stay[hits + 1] = False
+            ids, word, rank = ids[stay], word[stay], rank[stay]
+            if len(ids):
+                at = hits - np.arange(len(hits))
+                at = np.concatenate([at, at[at > 0] - 1])
+                rank[at] = pairs(at)
+        word, ids = (np.concatenate(x) for x in zip(*done))
+        flat = ids[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk without white space, normalised."""
         # Lower case goes character by character, so a capital sigma never takes its final form.
@@ -107,38 +156,48 @@ class Encoder:
         self.known: dict[str, list[int]] = {}  # by chunk of text between white space
         self.known_words: dict[str, list[int]] = {}
 
-    def word_ids(self, word: str) -> list[int]:
-        raw = word.encode()
-        return (self.lexicon and self.lexicon.get(raw)) or self.merger.merge(raw)
-
-    def remembered(self, known: dict[str, list[int]], key: str, find: Callable[[str], list[int]]) -> list[int]:
-        """``find(key)``, kept for next time unless the key is very long."""
-        ids = known.get(key)
-        if ids is None:
-            ids = find(key)
-            if len(key) < 64:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[key] = ids
-        return ids
-
-    def chunk_ids(self, chunk: str) -> list[int]:
-        out: list[int] = []
-        parts = self.merger.specials.split(chunk) if self.merger.specials and "<|" in chunk else [chunk]
-        for part in parts:
-            if part in self.merger.special:
-                out.append(self.merger.special[part])
+    def learn(self, chunks: set[str]) -> None:
+        """Find the ids of new chunks."""
+        special, specials = self.merger.special, self.merger.specials
+        parts = {}
+        for chunk in chunks:
+            pieces = specials.split(chunk) if specials and "<|" in chunk else [chunk]
+            parts[chunk] = [w for p in pieces for w in ([p] if p in special else self.merger.words(p))]
+        new, unseen = {w for words in parts.values() for w in words} - self.known_words.keys(), []
+        for word in new:
+            ids = [special[word]] if word in special else self.lexicon and self.lexicon.get(word.encode())
+            if ids:
+                self.known_words[word] = ids
+            elif len(word) > LONG:
+                self.known_words[word] = self.merger.merge(word.encode())
             else:
-                for word in self.merger.words(part):
-                    out += self.remembered(self.known_words, word, self.word_ids)
-        return out
-
-    def encode(self, text: str | None, out: array) -> None:
-        """Append the ids of ``text`` to ``out``."""
-        known = self.known
-        for chunk in SPACED.findall(text or ""):
-            ids = known.get(chunk)
-            out.extend(self.remembered(known, chunk, self.chunk_ids) if ids is None else ids)
+                unseen.append(word)
+        if unseen:
+            self.known_words.update(zip(unseen, self.merger.merge_all([w.encode() for w in unseen])))
+        for chunk, words in parts.items():
+            self.known[chunk] = list(chain.from_iterable(map(self.known_words.__getitem__, words)))
+
+    def encode(self, texts: list[str]) -> list[array]:
+        """The ids of each text."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.known_words.clear()
+        chunks = [SPACED.findall(text) for text in texts]
+        new = {c for row in chunks for c in row if c not in self.known}
+        if new:
+            self.learn(new)
+        return [array("i", chain.from_iterable(map(self.known.__getitem__, row))) for row in chunks]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[array]:
+        """The ids of each text, working on about a million characters at a time."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= 1_000_000:
+                yield from self.encode(group)
+                group, size = [], 0
+        yield from self.encode(group)
 
 
 @cache
@@ -184,9 +243,9 @@ def encoded(docs: DataFrame, text: str = "text", out: str = "ids", vocabulary: s
     name, lexicon = os.path.basename(path), ship_lexicon(spark, frequent_words(docs, text, words), path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, ids, ends = _encoder(name, lexicon), array("i"), [0]
-        for text in texts:
-            encoder.encode(text.as_py(), ids)
+        ids, ends = array("i"), [0]
+        for own in _encoder(name, lexicon).encode_all(t.as_py() or "" for t in texts):
+            ids.extend(own)
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
