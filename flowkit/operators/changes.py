@@ -32,6 +32,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -140,16 +141,16 @@ class VersionedTable:
 
     def version_at(self, when: dt.datetime) -> int:
         """The latest version committed at or before ``when``."""
-        at = [c.version for c in self._commits() if c.committed_at <= when]
+        at = [c.version for c in self._commits() if c.committed_at.astimezone(dt.timezone.utc) <= when.astimezone(dt.timezone.utc)]
         if not at:
             raise ValueError(f"no version of {self.name} committed at or before {when}")
         return at[-1]
 
     def _commit(self, version: int, operation: str, rows: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)  # with its zone, so Spark stores the right instant everywhere
         prev = self._commits()
-        if prev and prev[-1].committed_at and prev[-1].committed_at > now:
-            now = prev[-1].committed_at
+        if prev and prev[-1].committed_at:
+            now = max(now, prev[-1].committed_at.astimezone(dt.timezone.utc))
         row = self.spark.createDataFrame([(version, operation, rows, now)], COMMITS)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._commit_rows = [*prev, Row(version=version, operation=operation, rows_affected=rows, committed_at=now)]
@@ -380,8 +381,10 @@ class VersionedTable:
         if self._base_versions is None:
             try:
                 rows = self.spark.read.schema("version int").json(f"{self.path}/bases_index").collect()
-            except Exception:  # no snapshot written yet: the index does not exist
-                rows = []
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []  # no snapshot written yet
             self._base_versions = sorted(r.version for r in rows)
         return self._base_versions
 

@@ -1,8 +1,7 @@
 """Joins and set operations.
 
 Dimension lookups broadcast the dimension only after proving it small: one
-bounded aggregate over ``limit(n + 1)`` (it reads at most ``n + 1`` rows)
-checks both the row count and the size of the rows as text.  A dimension
+aggregate checks both the row count and the size of the rows as text.  A dimension
 that fails the check is joined normally and adaptive execution chooses the
 strategy at run time (including its skew-join splitting).
 """
@@ -22,14 +21,13 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 def at_most(df: DataFrame, rows: int, size_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``rows`` rows (and, if given, ``size_bytes`` of row text).
 
-    Reads at most ``rows + 1`` rows.  Row size is measured as the length of
-    each row rendered as JSON, which bounds its in-memory size from above for
-    text and from near enough for numbers.
+    Every task counts its own rows, so no rows move.  Row size is measured as
+    the length of each row rendered as JSON, which bounds its in-memory size
+    from above for text and from near enough for numbers.
     """
-    probe = df.limit(rows + 1)
     if size_bytes is None:
-        return probe.count() <= rows
-    stats = probe.agg(F.count(F.lit(1)).alias("n"),
+        return df.count() <= rows
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("b")).first()
     return stats["n"] <= rows and (stats["b"] or 0) <= size_bytes
 

@@ -60,7 +60,7 @@ def zone_counts(rides: DataFrame) -> DataFrame:
 
 def run_ride_stream(spark: SparkSession, drop_dir: str, work: Work, detail_trigger: dict | None = None,
                     counts_trigger: dict | None = None, max_files: int | None = 1,
-                    timeout_s: float = 600) -> tuple[DataFrame, DataFrame]:
+                    timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the detail and count queries together; return both outputs read back.
 
     Triggers default to as-soon-as-possible for the detail and every 10

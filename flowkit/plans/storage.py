@@ -157,12 +157,8 @@ SELECT d.zone_id, dropoffs, pickups, dropoffs * pickups AS pair_count FROM d JOI
 
 
 def pair_product(a: str, b: str):
-    """``a * b`` as BIGINT; null if the product does not fit (beyond 9.2e18 pairs).
-
-    Under ANSI arithmetic an overflow would fail the whole job; a hot zone
-    with three billion trips already squares past BIGINT.
-    """
-    return F.try_multiply(F.col(a), F.col(b))
+    """``a * b`` as BIGINT; a product beyond 9.2e18 pairs fails the job instead of leaving a gap."""
+    return F.col(a) * F.col(b)
 
 
 def zone_handoff_pairs(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:

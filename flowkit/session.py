@@ -15,6 +15,7 @@ in.  Two things are settled here:
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -49,9 +50,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Reads the setting from the session.  If it is unset, a folder is created
-    and registered as the checkpoint folder, which is only right for
-    single-machine runs such as tests.
+    Reads the setting from the session.  If it is unset, a local session gets a
+    new folder; on a cluster that is an error, since each executor would write to
+    its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +61,8 @@ def shared_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="flowkit-"))
     return sc.getCheckpointDir()

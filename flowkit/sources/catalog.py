@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+BUCKET_WRITERS = 4  # most tasks, and so files, that write one bucket
+
+
 def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -37,8 +41,13 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), bucke
 
     ``partition_by`` makes a folder per value (pruned by filters on those
     columns); ``bucket_by`` hash-buckets rows so that joins and aggregates on
-    the same keys with the same bucket count need no shuffle.
+    the same keys with the same bucket count need no shuffle.  Rows are first
+    brought together by bucket, a few tasks to each, so the number of files
+    depends on the buckets and not on how many tasks read the input.
     """
+    if bucket_by:
+        salt = F.floor(F.rand(seed=1) * BUCKET_WRITERS)
+        df = df.repartition(buckets * BUCKET_WRITERS, F.pmod(F.hash(*bucket_by), F.lit(buckets)), salt)
     w = df.write.mode(mode).format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -86,21 +86,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
 
 
 def write_dated(df: DataFrame, root: str, run_date, fmt: str = "parquet") -> str:
-    """Store a day's rows under ``year=/month=/day=`` folders of ``run_date``.
+    """Store a day's rows in the ``year=/month=/day=`` folder of ``run_date``.
 
-    Dynamic partition overwrite replaces only that date's folder, so a rerun
-    for the same day is idempotent and other days stay untouched.
+    The folder is replaced as a whole, so a rerun for the same day is
+    idempotent even if it has no rows, and other days stay untouched.
     """
-    from pyspark.sql import functions as F
-
-    dated = df.withColumns({
-        "year": F.lit(run_date.year).cast("int"),
-        "month": F.lit(run_date.month).cast("int"),
-        "day": F.lit(run_date.day).cast("int"),
-    })
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("year", "month", "day").format(fmt).save(root))
-    return f"{root.rstrip('/')}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
+    folder = f"{root.rstrip('/')}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
+    df.write.mode("overwrite").format(fmt).save(folder)
+    return folder
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",

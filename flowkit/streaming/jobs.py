@@ -37,14 +37,14 @@ class Work:
 
 
 def run_append(stream: DataFrame, work: Work, fmt: str = "parquet", trigger: dict | None = None,
-               name: str | None = None, timeout_s: float = 600, **options) -> None:
+               name: str | None = None, timeout_s: float | None = None, **options) -> None:
     """Append the stream's rows to files until the available input is consumed."""
     q = to_files(stream, work.out, work.checkpoint, fmt, name, trigger or AVAILABLE_NOW, **options)
     run_together([q], timeout_s)
 
 
 def run_complete(stream: DataFrame, work: Work, trigger: dict | None = None, name: str | None = None,
-                 timeout_s: float = 600) -> None:
+                 timeout_s: float | None = None) -> None:
     """Keep the whole aggregate in ``work.out``, rewritten every micro-batch."""
     q = to_snapshot(stream, work.out, work.checkpoint, name, trigger or AVAILABLE_NOW)
     run_together([q], timeout_s)

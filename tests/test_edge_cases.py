@@ -153,3 +153,40 @@ def test_stack_aligns_typed_and_text_frames(spark):
     assert dict(out.dtypes) == {"source": "string", "zone": "int", "at": "timestamp"}
     assert out.count() == 3 and out.where("source = 'text'").count() == 2
     assert union_distinct(typed.select("zone"), text.select(F.col("zone").cast("int"))).count() == 2
+
+
+def test_device_messages_are_one_object_with_typed_fields(spark):
+    from flowkit.plans import devices
+
+    # Made-up log records.
+    values = ['{"customerId": "a", "eventOffset": 5, "data": {"devices": [1, 2]}}', '{"customerId": "a", "data": "oops"}',
+              '{"customerId": 7, "eventOffset": "5"}', '{"customerId": "a"} trailing', '{"a": 1} {"b": 2}', '[1]', "", None]
+    log = spark.createDataFrame([(0, i, None if v is None else bytearray(v.encode()))
+                                 for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = {r["offset"]: (r["customer_id"], r["event_offset"], r["readings"], r["corrupt_record"])
+           for r in devices.parse_messages(log).collect()}
+    assert got == {0: ("a", 5, 2, None), 1: ("a", None, None, None), 2: (None, None, None, None),
+                   **{i: (None, None, None, values[i]) for i in range(3, 8)}}
+
+
+def test_an_empty_rerun_empties_its_day_only(spark):
+    import datetime as dt
+
+    from flowkit.session import scratch_path
+    from flowkit.sources.files import write_dated
+
+    root = scratch_path(spark, "dated")
+    rows = spark.range(3)
+    for day in (1, 2):
+        write_dated(rows, root, dt.date(2024, 5, day))
+    write_dated(rows.where("id < 0"), root, dt.date(2024, 5, 1))
+    assert {r["day"] for r in spark.read.parquet(root).collect()} == {2}
+
+
+def test_bucket_files_do_not_grow_with_the_input_tasks(spark):
+    from flowkit.session import scratch_path, unique_name
+    from flowkit.sources.catalog import BUCKET_WRITERS, save_table
+
+    name = unique_name("bucketed")
+    save_table(spark.range(5000).repartition(40), name, bucket_by=["id"], buckets=3, path=scratch_path(spark, name))
+    assert len(spark.table(name).inputFiles()) <= 3 * BUCKET_WRITERS

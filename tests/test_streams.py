@@ -137,3 +137,16 @@ def test_key_files_refuse_unmounted_storage(spark):
     src = spark.readStream.format("rate").load().select(F.col("value").cast("string").alias("k"))
     with pytest.raises(ValueError):
         to_key_files(src.groupBy("k").count(), "hdfs://namenode/keys", "k", scratch_path(spark, "ck"))
+
+
+def test_failure_shows_while_the_other_query_is_busy(spark):
+    drop = drop_csv(spark.createDataFrame([(1,), (2,)], "x int"), scratch_path(spark, "busy"), parts=1)
+    src = stream_csv(spark, drop, "x int")
+    slow = src.select(F.expr("reduce(sequence(1, 60000000), 0L, (a, i) -> a + i * x)").alias("x"))
+    bad = src.select(F.raise_error(F.lit("made-up failure")).cast("int").alias("x"))
+    slow_w, bad_w = Work(scratch_path(spark, "slow")), Work(scratch_path(spark, "bad"))
+    slow_q = to_files(slow, slow_w.out, slow_w.checkpoint, trigger={"processingTime": "1 second"})
+    bad_q = to_files(bad, bad_w.out, bad_w.checkpoint, trigger={"processingTime": "1 second"})
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        run_together([slow_q, bad_q], drain=True)
+    assert not slow_q.isActive and not bad_q.isActive
