@@ -9,6 +9,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -235,15 +236,45 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     rnd = random.Random(4)
     line = "the old river runs past the grey mill and under the stone bridge".split()
     texts = [" ".join(line * 20) for _ in range(40)]
-    flat = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), rounds=6)
+    words = language_model.numbered(F.col("text"))
+    flat = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").select(
+        words.alias("words")), rounds=6)
     mixed = line * 20
     rnd.shuffle(mixed)
     rows = spark.createDataFrame([(texts[0],), (" ".join(mixed),), (None,)], "text string")
-    fluent, garbled, none = [r[0] for r in rows.select(language_model.scored(flat, F.col("text"))).collect()]
+    fluent, garbled, none = [r[0] for r in rows.select(language_model.scored(flat, words)).collect()]
     assert fluent["n_words"] == garbled["n_words"] and fluent["log_likelihood"] > garbled["log_likelihood"]
     assert tuple(none) == (0, 0.0)
 
 
+def test_words_are_laid_out_with_edges_between_texts():
+    edge = language_model.EDGE
+    line, places, owner = language_model.laid_out(pa.array([[], [7, 8, 9], [], [5]], pa.list_(pa.int16())))
+    assert line[places].tolist() == [7, 8, 9, 5] and owner.tolist() == [1, 1, 1, 3]
+    (around, words), = language_model.examples(line, places)
+    assert words.tolist() == [7, 8, 9, 5]
+    assert around.tolist() == [[edge, edge, 8, 9], [edge, 7, 9, edge], [7, 8, edge, edge], [edge] * 4]
+
+
+def test_training_steps_follow_the_slope():
+    rnd = np.random.default_rng(6)
+    flat = language_model.untrained().astype(np.float64)
+    around, words = rnd.integers(0, language_model.EDGE + 1, (40, 4)), rnd.integers(0, language_model.EDGE, 40)
+
+    def loss(at: np.ndarray) -> float:
+        *_, classes, members = language_model.forward(language_model.unpacked(at), around, words)
+        row = np.arange(len(words))
+        return -(classes[row, words // language_model.MEMBERS] + members[row, words % language_model.MEMBERS]).mean()
+
+    after = flat.copy()
+    language_model.learn(language_model.unpacked(after), around, words, 1.0)
+    slope = flat - after
+    for _ in range(5):
+        way = rnd.normal(size=flat.size)
+        measured = (loss(flat + 1e-5 * way) - loss(flat - 1e-5 * way)) / 2e-5
+        assert slope @ way == pytest.approx(measured, rel=1e-3, abs=1e-5)
+
+
 def test_fingerprints_and_next_documents(spark, landed, rows):
     got = {r["doc_id"]: r for r in fingerprints.document_fingerprints(spark, landed).collect()}
     ordered = sorted((doc_id, text or "") for doc_id, text, *_ in rows)
