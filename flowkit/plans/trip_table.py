@@ -175,6 +175,23 @@ def trip_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+# A trip that was missing from the landed files.
+LATE_TRIP = {
+    "vendor_id": 3, "pickup_time": "2022-12-01T00:00:00.000Z", "drop_time": "2022-12-01T00:15:34.000Z",
+    "passenger_count": 1.0, "trip_distance": 2.9, "rate_code_id": 1.0, "store_and_fwd_flag": "1",
+    "pickup_location_id": 170, "drop_location_id": 140, "payment_type": 1, "fare_amount": 13.0, "extra": 0.5,
+    "mta_tax": 0.5, "tip_amount": 1.0, "tolls_amount": 0.0, "improvement_surcharge": 0.3, "total_amount": 15.3,
+    "congestion_surcharge": 0.0, "airport_fee": 0.0,
+}
+
+
+def trip_table_insert_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table after the load and the insert of one literal row as version 1."""
+    table = build(spark, root).table
+    table.insert_rows([LATE_TRIP])
+    return table.read()
+
+
 def trip_table_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the landed trips that would break each of the table's rules."""
     return violations(as_trip_table_rows(load(spark, root, "yellow_trips")), RULES)
@@ -228,6 +245,13 @@ SELECT * FROM ({_RENAMED})
 WHERE pickup_time >= TIMESTAMP '2022-10-01 00:00:00' AND pickup_time < TIMESTAMP '2022-11-01 00:00:00'
 """
 
+TRIP_TABLE_INSERT_ROWS_SQL = f"""
+{_RENAMED}
+UNION ALL
+SELECT 3, TIMESTAMP '2022-12-01 00:00:00', TIMESTAMP '2022-12-01 00:15:34', 1.0, 2.9, 1.0, '1', 170, 140, 1, 13.0, 0.5,
+       0.5, 1.0, 0.0, 0.3, 15.3, 0.0, 0.0
+"""
+
 # Version 3 of the write sequence: the merge applied to version 2.
 TRIP_TABLE_MERGE_V3_SQL = TRIP_TABLE_MERGE_SQL.replace(f"WITH t AS ({_RENAMED})", f"WITH t AS ({_V2})")
 

@@ -13,7 +13,7 @@ tenth of all trips) costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowkit.functions.columns import exact_sum, seconds_between
@@ -322,3 +322,52 @@ def dedup_revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
         result.write.mode("overwrite").parquet(parquet_out)
         write_csv(result, csv_out)
     return spark.read.parquet(parquet_out)
+
+
+BOROUGH_PEAK_TRIPS_SQL = """
+WITH ridden AS (SELECT DISTINCT * FROM yellow_trips WHERE dropoff_datetime > pickup_datetime),
+     placed AS (SELECT z.borough, t.pickup_datetime, t.dropoff_datetime FROM ridden t
+                JOIN (SELECT DISTINCT location_id, borough FROM taxi_zones) z ON t.pu_location_id = z.location_id),
+     changes AS (SELECT borough, moment, SUM(step) AS step
+                 FROM (SELECT borough, pickup_datetime AS moment, 1 AS step FROM placed
+                       UNION ALL SELECT borough, dropoff_datetime, -1 FROM placed) GROUP BY borough, moment),
+     counts AS (SELECT borough, moment, SUM(step) OVER (PARTITION BY borough ORDER BY moment) AS trips FROM changes),
+     best AS (SELECT *, MAX(trips) OVER (PARTITION BY borough) AS peak FROM counts)
+SELECT borough, CAST(peak AS BIGINT) AS peak_trips, timezone('UTC', MIN(moment)) AS peak_at
+FROM best WHERE trips = peak GROUP BY borough, peak
+"""
+
+
+def most_at_once(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per ``key``, the largest number of spans [start, end) that overlap, and when that many first do.
+
+    Starts and ends are summed per moment, then per day.  The days' sums tell how
+    many spans each day begins with, so every day of a key is counted by a task
+    of its own and a busy key is not one task's work.
+    """
+    moments = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("step")),
+                                F.struct(F.col(end).alias("at"), F.lit(-1).alias("step"))))
+    changes = (spans.where(F.col(end) > F.col(start)).select(F.col(key).alias("key"), moments.alias("m"))
+               .groupBy("key", F.col("m.at").alias("at")).agg(F.sum("m.step").alias("step"))
+               .withColumn("day", F.to_date("at")))
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (changes.groupBy("key", "day").agg(F.sum("step").alias("step"))
+            .select(F.col("key").alias("_key"), F.col("day").alias("_day"),
+                    F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("before")))
+    so_far = Window.partitionBy("key", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counts = (changes.withColumn("within", F.sum("step").over(so_far))
+              .join(days, F.col("key").eqNullSafe(F.col("_key")) & (F.col("day") == F.col("_day"))))
+    best = F.max(F.struct((F.col("before") + F.col("within")).alias("n"), (-F.unix_micros("at")).alias("sooner")))
+    return (counts.groupBy("key").agg(best.alias("best"))
+            .select(F.col("key").alias(key), F.col("best.n").alias("peak"),
+                    F.timestamp_micros(-F.col("best.sooner")).alias("peak_at")))
+
+
+def borough_peak_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at one time per pickup borough, and when that was first so.
+
+    Identical trip rows count once; trips that end no later than they start never count.
+    """
+    boroughs = zones(spark, root).select("location_id", "borough").distinct()
+    placed = lookup(dedup(trips(spark, root)), boroughs, "pu_location_id", "location_id")
+    return most_at_once(placed, "borough", "pickup_datetime", "dropoff_datetime").withColumnRenamed("peak", "peak_trips")
