@@ -101,8 +101,11 @@ class Merger:
                 heapq.heappush(heap, (rank, h, (parts[h], parts[i])))
         return [self.ids[p] for p in parts if p is not None]
 
-    def merge_all(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of many words at once; each step merges one pair in every word that still has one."""
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """Ids of many words at once, each word's as packed 32-bit numbers.
+
+        Each step merges one pair in every word that still has one.
+        """
         sizes = np.array([len(w) for w in words])
         raw = np.frombuffer(b"".join(words), np.uint8)
         ids, last = self.byte_ids[0][raw], np.cumsum(sizes) - 1
@@ -137,14 +140,17 @@ class Merger:
                 at = np.concatenate([at, at[at > 0] - 1])
                 rank[at] = pairs(at)
         word, ids = (np.concatenate(x) for x in zip(*done))
-        flat = ids[np.argsort(word, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        flat = ids[np.argsort(word, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def words(self, chunk: str) -> list[str]:
-        """The words of a chunk without white space, normalised."""
+    def words(self, chunks: list[str]) -> list[list[str]]:
+        """The words of each chunk, normalised; a chunk holds no white space."""
+        # Spaces neither change nor join their neighbours, so all chunks are normalised in one go.
         # Lower case goes character by character, so a capital sigma never takes its final form.
-        return self.pieces.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", " ".join(chunks)).replace("Σ", "σ").lower()
+        find = self.pieces.findall
+        return [[c] if c.isascii() and c.isalpha() else find(c) for c in text.split(" ")]
 
 
 class Encoder:
@@ -153,40 +159,43 @@ class Encoder:
     def __init__(self, vocabulary: str, lexicon: str | None = None) -> None:
         self.merger = Merger(vocabulary)
         self.lexicon = Lexicon(lexicon) if lexicon else None
-        self.known: dict[str, list[int]] = {}  # by chunk of text between white space
-        self.known_words: dict[str, list[int]] = {}
+        # Ids as packed 32-bit numbers: small, quick to join, and no burden to the garbage collector.
+        self.known: dict[str, bytes] = {}  # by chunk of text between white space
+        self.known_words: dict[str, bytes] = {}
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Find the ids of new chunks."""
         special, specials = self.merger.special, self.merger.specials
-        parts = {}
+        parts = dict(zip(chunks, self.merger.words(chunks)))
         for chunk in chunks:
-            pieces = specials.split(chunk) if specials and "<|" in chunk else [chunk]
-            parts[chunk] = [w for p in pieces for w in ([p] if p in special else self.merger.words(p))]
+            if "<|" in chunk and specials:
+                parts[chunk] = [w for p in specials.split(chunk)
+                                for w in ([p] if p in special else self.merger.words([p])[0])]
         new, unseen = {w for words in parts.values() for w in words} - self.known_words.keys(), []
         for word in new:
             ids = [special[word]] if word in special else self.lexicon and self.lexicon.get(word.encode())
+            if not ids and len(word) > LONG:
+                ids = self.merger.merge(word.encode())
             if ids:
-                self.known_words[word] = ids
-            elif len(word) > LONG:
-                self.known_words[word] = self.merger.merge(word.encode())
+                self.known_words[word] = array("i", ids).tobytes()
             else:
                 unseen.append(word)
         if unseen:
             self.known_words.update(zip(unseen, self.merger.merge_all([w.encode() for w in unseen])))
+        ids_of = self.known_words.__getitem__
         for chunk, words in parts.items():
-            self.known[chunk] = list(chain.from_iterable(map(self.known_words.__getitem__, words)))
+            self.known[chunk] = ids_of(words[0]) if len(words) == 1 else b"".join(map(ids_of, words))
 
     def encode(self, texts: list[str]) -> list[array]:
         """The ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.known_words.clear()
+        for known in (self.known, self.known_words):
+            if len(known) > REMEMBERED:
+                known.clear()
         chunks = [SPACED.findall(text) for text in texts]
-        new = {c for row in chunks for c in row if c not in self.known}
+        new = set(chain.from_iterable(chunks)) - self.known.keys()
         if new:
-            self.learn(new)
-        return [array("i", chain.from_iterable(map(self.known.__getitem__, row))) for row in chunks]
+            self.learn(list(new))
+        return [array("i", b"".join(map(self.known.__getitem__, row))) for row in chunks]
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[array]:
         """The ids of each text, working on about a million characters at a time."""
@@ -227,7 +236,7 @@ def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WOR
 def ship_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:
     """Compile the lexicon of ``words`` and hand it to every executor, also to later ones; returns its name."""
     merger = Merger(vocabulary)
-    entries = {w.encode(): merger.merge(w.encode()) for word in words for w in merger.words(word)}
+    entries = {w.encode(): merger.merge(w.encode()) for own in merger.words(words) for w in own}
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{uuid.uuid4().hex[:12]}.bin")
     compile_lexicon(entries, path)
     spark.sparkContext.addFile(path)
