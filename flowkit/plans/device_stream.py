@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.plans.devices import daily_temperature, successful_readings
+from flowkit.plans.devices import daily_temperature, latest_readings, successful_readings
 from flowkit.sources.kafka import stream_log_files
 from flowkit.streaming.jobs import Work, read_output, run_append, run_complete
 
@@ -47,3 +47,14 @@ def run_daily_temperature_closed(spark: SparkSession, log_dir: str, work: Work,
     """Daily means emitted once each day closes under the watermark (append mode)."""
     run_append(closed_days(stream_log_files(spark, log_dir), lateness), work, trigger=trigger)
     return read_output(spark, work)
+
+
+def run_latest_readings(spark: SparkSession, log_dir: str, work: Work, trigger: dict | None = None) -> DataFrame:
+    """Keep a table of every device's latest reading.
+
+    Late messages do not replace newer readings.  State holds one row per
+    device, and each batch rewrites the table, so a replayed batch or a
+    restart on ``work`` leaves it right.
+    """
+    run_complete(latest_readings(stream_log_files(spark, log_dir)), work, trigger)
+    return read_output(spark, work)

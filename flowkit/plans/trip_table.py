@@ -9,17 +9,20 @@ correction feed, and restore.  See :mod:`flowkit.operators.changes`.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.operators.changes import VersionedTable
-from flowkit.operators.constraints import violations
+from flowkit.operators.constraints import RuleViolation, violations
 from flowkit.session import scratch_path, unique_name
 from flowkit.sources.schemas import TRIP_TABLE, TRIP_TABLE_COLUMNS
 from flowkit.tables import load
 
+log = logging.getLogger(__name__)
+
 COMMENTS = {"vendor_id": "Vendor providing the ride"}
 MERGE_KEYS = ["vendor_id", "pickup_location_id"]
 INSERT_FROM = "2022-03-01 00:00:00"
@@ -83,16 +86,37 @@ def apply_merge(table: VersionedTable, changes: DataFrame) -> tuple[int, int]:
                        insert_when=F.col("pickup_time") >= F.lit(INSERT_FROM).cast("timestamp"))
 
 
-def full_sequence(spark: SparkSession, root: str) -> VersionedTable:
-    """Versions 0-4: load, update, delete, merge, restore to version 1."""
+def changed_table(spark: SparkSession, root: str) -> VersionedTable:
+    """Versions 0-3: load, update, delete, merge; a merge that the rules refuse leaves no version."""
     table = build(spark, root).table
     apply_update(table)
     apply_delete(table)
-    apply_merge(table, corrections(spark, root))
+    try:
+        apply_merge(table, corrections(spark, root))
+    except RuleViolation as refused:
+        log.warning("merge refused, the table stays as it was: %s", refused)
+    return table
+
+
+def full_sequence(spark: SparkSession, root: str) -> VersionedTable:
+    """The changed table, with version 1 restored as its last version."""
+    table = changed_table(spark, root)
     table.restore(1)
     return table
 
 
+def changes_since(table: VersionedTable, when: dt.datetime) -> DataFrame:
+    """Rows removed from and added to the table since ``when``, compared as multisets.
+
+    A changed row gives one removed and one added row; a row written again
+    with its old values gives none.
+    """
+    before, now = table.read(as_of=when), table.read()
+    removed, added = before.exceptAll(now), now.exceptAll(before)
+    return removed.select(F.lit("removed").alias("change"), "*").unionByName(
+        added.select(F.lit("added").alias("change"), "*"))
+
+
 # --- registered jobs ----------------------------------------------------------------
 
 
@@ -137,6 +161,13 @@ def trip_table_as_of_time(spark: SparkSession, root: str, when: dt.datetime) ->
     return full_sequence(spark, root).read(as_of=when)
 
 
+def trip_table_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Trips removed and added since the load was committed, for systems that follow the table."""
+    table = changed_table(spark, root)
+    loaded = table.history().where("version = 0").first()["committed_at"]
+    return changes_since(table, loaded)
+
+
 def trip_table_restore(spark: SparkSession, root: str) -> DataFrame:
     """The table after the full write sequence, whose last version restores version 1."""
     return full_sequence(spark, root).read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flowkit.functions.columns import band, minutes_between, name_case, price_ti
 from flowkit.functions.udf import apply_udf
 from flowkit.operators.clean import dedup, fill, fill_by_type, keep, within
 from flowkit.operators.summarise import gap_to_best, most_frequent, top_n
+from flowkit.plans.devices import latest_readings
 from flowkit.plans.trip_clean import clean_trips
 from flowkit.sources.schemas import TRIPS
 
@@ -190,3 +192,21 @@ def test_bucket_files_do_not_grow_with_the_input_tasks(spark):
     name = unique_name("bucketed")
     save_table(spark.range(5000).repartition(40), name, bucket_by=["id"], buckets=3, path=scratch_path(spark, name))
     assert len(spark.table(name).inputFiles()) <= 3 * BUCKET_WRITERS
+
+
+def test_latest_reading_ignores_order_of_arrival(spark):
+    """Messages made up for the test: late, tied, mistyped and broken ones."""
+    def message(time, *devices):
+        return json.dumps({"customerId": "c", "eventTime": time, "data": {"devices": list(devices)}})
+
+    values = [
+        message("2024-01-02 10:00:00", {"deviceId": "a", "status": "ERROR", "temperature": 7}),
+        message("2024-01-01T10:00:00", {"deviceId": "a", "status": "SUCCESS", "temperature": 1}, None),
+        message("2024-01-02 10:00:00", {"deviceId": "b", "temperature": "hot"}, {"deviceId": "b", "status": "LAST"}),
+        message("no time", {"deviceId": "z"}), '{"customerId": "c"', "[]", None,
+    ]
+    rows = [(0, i, v and v.encode()) for i, v in enumerate(values)]
+    want = {("c", "a", 2, "ERROR", 7), ("c", "b", 2, "LAST", None)}
+    for some in (rows, rows[::-1]):
+        got = latest_readings(spark.createDataFrame(some, "partition int, offset long, value binary")).collect()
+        assert {(r.customer_id, r.device_id, r.event_time.day, r.status, r.temperature) for r in got} == want

@@ -63,6 +63,22 @@ def test_read_by_time_takes_latest_commit_before(sequence):
         table.version_at(hist[0] - dt.timedelta(seconds=1))
 
 
+def test_change_feed_lists_surplus_copies(spark):
+    root = data_dir("sf0.01")
+    want = duck(root).sql(f"""
+        SELECT 'removed', * FROM (SELECT * FROM ({T.TRIP_TABLE_BUILD_SQL}) EXCEPT ALL
+                                  SELECT * FROM ({T.TRIP_TABLE_MERGE_V3_SQL}))
+        UNION ALL
+        SELECT 'added', * FROM (SELECT * FROM ({T.TRIP_TABLE_MERGE_V3_SQL}) EXCEPT ALL
+                                SELECT * FROM ({T.TRIP_TABLE_BUILD_SQL}))""").fetchall()
+    assert_same_rows(T.trip_table_change_feed(spark, root).collect(), want)
+
+
+def test_refused_merge_leaves_no_version(spark):
+    table = T.full_sequence(spark, data_dir("odd"))
+    assert [h.operation for h in table.history().collect()] == ["RESTORE", "DELETE", "UPDATE", "WRITE"]
+
+
 def test_describe(spark):
     rows = {r.col_name: r for r in T.trip_table_describe(spark, data_dir("sf0.001")).collect()}
     assert len(rows) == 19
