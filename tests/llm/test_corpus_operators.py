@@ -247,6 +247,22 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert tuple(none) == (0, 0.0)
 
 
+def test_every_place_of_a_text_is_learnt(spark, tmp_path):
+    """With the settings of the job; the sentences and their garbled forms are made up for the test."""
+    rnd = random.Random(8)
+    kinds = [[f"{kind}{i}" for i in range(6)] for kind in ("who", "does", "what", "when")]
+
+    texts = [[rnd.choice(kind) for _ in range(25) for kind in kinds] for _ in range(4000)]
+    garbled = [rnd.sample(text, len(text)) for text in texts[:20]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(5000 + i, " ".join(t)) for i, t in enumerate(garbled)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r["doc_id"]: r["mean_log_likelihood"] for r in
+             language_model.document_fluency(spark, str(tmp_path)).collect()}
+    fluent, garbled = [score[i] for i in range(4000)], [score[5000 + i] for i in range(20)]
+    assert min(fluent) > max(garbled)
+    assert np.mean(fluent) > -2.2  # knowing only how often each of the 24 words occurs gives -3.18
+
+
 def test_words_are_laid_out_with_edges_between_texts():
     edge = language_model.EDGE
     line, places, owner = language_model.laid_out(pa.array([[], [7, 8, 9], [], [5]], pa.list_(pa.int16())))
