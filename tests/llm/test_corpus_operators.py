@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from flowkit.llm import (
     bpe, fingerprints, fm_index, language_model, lexicon, mixing, near_copies, passages, quality, secrets, sharding,
-    toxicity,
+    toxicity, vocabulary,
 )
 from flowkit.llm.graph import components
 from flowkit.llm.words import WORD
@@ -236,13 +236,14 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     rnd = random.Random(4)
     line = "the old river runs past the grey mill and under the stone bridge".split()
     texts = [" ".join(line * 20) for _ in range(40)]
-    words = language_model.numbered(F.col("text"))
-    flat = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").select(
-        words.alias("words")), rounds=6)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    book = vocabulary.count_words(docs)
+    words = vocabulary.numbered(book, F.col("text"))["words"]
+    flat = language_model.train(docs.select(words.alias("words")), book.size, rounds=6)
     mixed = line * 20
     rnd.shuffle(mixed)
     rows = spark.createDataFrame([(texts[0],), (" ".join(mixed),), (None,)], "text string")
-    fluent, garbled, none = [r[0] for r in rows.select(language_model.scored(flat, words)).collect()]
+    fluent, garbled, none = [r[0] for r in rows.select(language_model.scored(flat, book.size, words)).collect()]
     assert fluent["n_words"] == garbled["n_words"] and fluent["log_likelihood"] > garbled["log_likelihood"]
     assert tuple(none) == (0, 0.0)
 
@@ -263,6 +264,32 @@ def test_every_place_of_a_text_is_learnt(spark, tmp_path):
     assert np.mean(fluent) > -2.2  # knowing only how often each of the 24 words occurs gives -3.18
 
 
+def test_garbled_words_do_not_score_as_frequent_ones(spark, tmp_path):
+    """The texts are made up for the test; in some, single words are replaced by random letters."""
+    rnd = random.Random(9)
+    common = ["".join(rnd.choices("aeiounrst", k=5)) for _ in range(300)]
+    texts = [rnd.choices(common, k=30) for _ in range(3000)]
+    letters = "".join(map(chr, range(ord("a"), ord("z") + 1)))
+    pairs = [(t, [*t[:15], "".join(rnd.choices(letters, k=5)), *t[16:]]) for t in texts[:400]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(5000 + i, " ".join(t)) for i, (_, t) in enumerate(pairs)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r["doc_id"]: r["log_likelihood"] for r in language_model.document_fluency(spark, str(tmp_path)).collect()}
+    assert all(score[5000 + i] < score[i] - 2 for i in range(400))
+
+
+def test_vocabulary_grows_and_spells_rare_words(spark):
+    def book(n: int) -> vocabulary.Vocabulary:
+        words = [f"w{i}" for i in range(n) for _ in range(n // (i + 1))]
+        return vocabulary.count_words(spark.createDataFrame([(" ".join(words),), (None,), (" ",), ("Été x\ty",)], "text string"))
+
+    small, large = book(100), book(2000)
+    assert 0 < len(small.common) < len(large.common) < 2000
+    numbers, spelled = large.look_up(pa.array(["w0", "w1999", "w1998", "été", "x"]))
+    assert numbers[0] == vocabulary.COMMON and spelled[0] == 0
+    assert numbers[1:].tolist() == [vocabulary.RARE + w.encode()[-1] for w in ("w1999", "w1998", "été", "x")]
+    assert (spelled[1:3] < 0).all()
+
+
 def test_words_are_laid_out_with_edges_between_texts():
     edge = language_model.EDGE
     line, places, owner = language_model.laid_out(pa.array([[], [7, 8, 9], [], [5]], pa.list_(pa.int16())))
@@ -274,16 +301,18 @@ def test_words_are_laid_out_with_edges_between_texts():
 
 def test_training_steps_follow_the_slope():
     rnd = np.random.default_rng(6)
-    flat = language_model.untrained().astype(np.float64)
-    around, words = rnd.integers(0, language_model.EDGE + 1, (40, 4)), rnd.integers(0, language_model.EDGE, 40)
+    size = 4000
+    flat = language_model.untrained(size).astype(np.float64)
+    around, words = rnd.integers(0, size, (40, 4)), rnd.integers(0, size, 40)
+    side = len(language_model.unpacked(flat, size)["class_bias"])
 
     def loss(at: np.ndarray) -> float:
-        *_, classes, members = language_model.forward(language_model.unpacked(at), around, words)
+        *_, classes, members = language_model.forward(language_model.unpacked(at, size), around, words)
         row = np.arange(len(words))
-        return -(classes[row, words // language_model.MEMBERS] + members[row, words % language_model.MEMBERS]).mean()
+        return -(classes[row, words // side] + members[row, words % side]).mean()
 
     after = flat.copy()
-    language_model.learn(language_model.unpacked(after), around, words, 1.0)
+    language_model.learn(language_model.unpacked(after, size), around, words, 1.0)
     slope = flat - after
     for _ in range(5):
         way = rnd.normal(size=flat.size)
