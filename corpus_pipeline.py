@@ -26,10 +26,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = near_copies.near_copies(docs)
-    repeats = groups.where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(repeats, docs["doc_id"] == F.col("_id"), "left_anti")
+    """Keep one row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Ids may be missing or repeated, so each row gets a key of its own.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_copies.near_copies(rows, id_col="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

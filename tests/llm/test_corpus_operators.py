@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from flowkit.llm import (
     bpe, fingerprints, fm_index, language_model, lexicon, mixing, near_copies, passages, quality, secrets, sharding,
     toxicity, vocabulary,
@@ -358,6 +359,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(31)}, **{100 + i: 100 for i in range(9)}}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(None, text), (None, text), (4, text), (4, text), (4, other), (7, third), (7, third + " more"), (None, None),
+            (None, ""), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert left.columns == docs.columns
+    got = Counter(map(tuple, left.collect()))
+    assert got.pop((7, third), 0) + got.pop((7, third + " more"), 0) == 1
+    assert got == Counter([(4, text), (4, other), (None, None), (None, ""), (9, "")])
+
+
 def test_rows_without_an_id_and_clashing_columns(spark):
     text = " ".join(f"w{i}" for i in range(60))
     schema = "doc_id long, text string, source string, size int, copies int, region int, slot int"
