@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,34 +53,71 @@ def name_score(name: str) -> float:
     return sum(SENSITIVE.get(part.lower(), 0.0) for part in set(NAME_PARTS.findall(name)))
 
 
-def looks_secret(value: str, quoted: bool) -> bool:
+def looks_secret(letters: Counter[str], quoted: bool) -> bool:
     """Long and varied enough for a secret, and not prose; unquoted values also need a digit."""
-    if len(value) < 8 or " " in value or (not quoted and not any(c.isdigit() for c in value)):
+    length = letters.total()
+    if length < 8 or " " in letters or (not quoted and not any(c.isdigit() for c in letters)):
         return False
-    counts = Counter(value)
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    return bits >= 2.5
+    return -sum(n / length * math.log2(n / length) for n in letters.values() if n / length) >= 2.5
+
+
+@dataclass(eq=False, slots=True)
+class Value:
+    """What a name holds: spans of literals and earlier values, in order."""
+
+    parts: list[tuple[int, int] | Value]
+    quoted: bool
+    letters: Counter[str] | None = None
+
+    def count(self, text: str) -> Counter[str]:
+        """How often each character occurs in the whole value."""
+        if self.letters is None:
+            self.letters = Counter()
+            for part in self.parts:
+                self.letters.update(part.letters if isinstance(part, Value) else text[slice(*part)])
+        return self.letters
 
 
 def literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that end up in a sensitive name."""
-    known: dict[str, list[tuple[int, int, bool]]] = {}
+    """Spans of literals that end up in a sensitive name.
+
+    Values refer to earlier ones instead of copying them, and are emptied once
+    their spans are found, so each literal is visited once.
+    """
+    known: dict[str, Value] = {}
     found = set()
     for pair in PAIR.finditer(text):
-        parts: list[tuple[int, int, bool]] = []
+        value = Value([], True)
+        refers = False
         for term in TERMS.finditer(text, pair.start(3), pair.end(3)):
             word = term.group()
             if word[0] in "\"'`":
-                parts.append((term.start() + 1, term.end() - 1, True))
-            elif (name := word.strip("${}")) in known:
-                parts += known[name][: 16 - len(parts)]  # a secret is put together from few pieces
+                value.parts.append((term.start() + 1, term.end() - 1))
+            elif (source := known.get(word.strip("${}"))) is not None:
+                source.count(text)
+                value.parts.append(source)
+                value.quoted &= source.quoted
+                refers = True
             elif word[0] != "$" and word != "+":
-                parts.append((term.start(), term.end(), False))
-        known[pair.group(2)] = parts
-        if name_score(pair.group(2)) >= 1:
-            value = "".join(text[a:b] for a, b, _ in parts)
-            if parts and looks_secret(value, all(q for *_, q in parts)):
-                found.update((a, b) for a, b, _ in parts if b > a)
+                value.parts.append((term.start(), term.end()))
+                value.quoted = False
+        name = pair.group(2)
+        sensitive = name_score(name) >= 1
+        if refers or sensitive:
+            value.count(text)
+        if name in known:
+            known[name].letters = None  # later values have counted them
+        known[name] = value
+        if sensitive and looks_secret(value.count(text), value.quoted):
+            waiting = [value]
+            while waiting:
+                reached = waiting.pop()
+                parts, reached.parts = reached.parts, []
+                for part in parts:
+                    if isinstance(part, Value):
+                        waiting.append(part)
+                    elif part[1] > part[0]:
+                        found.add(part)
     return sorted(found)
 
 

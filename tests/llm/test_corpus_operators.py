@@ -127,6 +127,18 @@ def test_secrets_follow_assignments():
     assert "hunter2x" not in secrets.redact(text) and "k9Xw2mQz" not in secrets.redact(text)
 
 
+def test_secrets_put_together_from_many_pieces():
+    pieces = [f"q{i}Zx{i * 7}" for i in range(40)]
+    text = 'body = ""\n' + "".join(f'body = body + "{p}"\n' for p in pieces) + "private_key = body\n"
+    assert [text[a:b] for _, a, b in secrets.find_spans(text)] == pieces
+    assert not any(f'"{p}"' in secrets.redact(text) for p in pieces)
+
+
+def test_secrets_of_values_that_double():
+    text = 'part = "k9Xw2m"\n' + "part = part + part\n" * 3000 + "client_secret = part\napi_key_copy = part\n"
+    assert [text[a:b] for _, a, b in secrets.find_spans(text)] == ["k9Xw2m"]
+
+
 def test_secrets_of_plain_patterns():
     key, digest = "AKIA" + "Z9" * 8, "0a" * 12
     text = f"é {key} and {digest} token=abc secret = 'abcdef' 0a0a"
