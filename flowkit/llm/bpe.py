@@ -23,6 +23,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -38,7 +39,7 @@ from flowkit.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-REMEMBERED = 300_000  # words a task keeps at hand before it starts afresh
+REMEMBERED = 1_000_000  # letters of words that a task keeps at hand before it starts afresh
 LONG = 64  # letters from which a word is merged by itself
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -63,7 +64,10 @@ class Merger:
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.tokens = np.full(max(tokens) + 1, "", object)  # by id
+        self.tokens[list(tokens)] = list(tokens.values())
+        self.numbers = np.array(list(map(str, range(len(self.tokens)))), object)
         self.letters = byte_letters()
         # The same merges as arrays, for merging many words at once: ids of a byte within and at the end of a word,
         # pairs of ids sorted, their ranks, and the id that each rank yields.
@@ -162,6 +166,7 @@ class Encoder:
         # Ids as packed 32-bit numbers: small, quick to join, and no burden to the garbage collector.
         self.known: dict[str, bytes] = {}  # by chunk of text between white space
         self.known_words: dict[str, bytes] = {}
+        self.letters = 0  # in the chunks at hand
 
     def learn(self, chunks: list[str]) -> None:
         """Find the ids of new chunks."""
@@ -188,12 +193,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[array]:
         """The ids of each text."""
-        for known in (self.known, self.known_words):
-            if len(known) > REMEMBERED:
-                known.clear()
+        if self.letters > REMEMBERED:
+            self.known.clear()
+            self.known_words.clear()
+            self.letters = 0
         chunks = [SPACED.findall(text) for text in texts]
         new = set(chain.from_iterable(chunks)) - self.known.keys()
         if new:
+            self.letters += sum(map(len, new))
             self.learn(list(new))
         return [array("i", b"".join(map(self.known.__getitem__, row))) for row in chunks]
 
@@ -214,14 +221,6 @@ def _encoder(vocabulary: str, lexicon: str | None) -> Encoder:
     return Encoder(SparkFiles.get(vocabulary), lexicon and SparkFiles.get(lexicon))
 
 
-@cache
-def _tokens(vocabulary: str) -> np.ndarray:
-    tokens = Merger(SparkFiles.get(vocabulary)).tokens
-    table = np.full(max(tokens) + 1, "", object)
-    table[list(tokens)] = list(tokens.values())
-    return table
-
-
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -243,17 +242,22 @@ def ship_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:
     return os.path.basename(path)
 
 
-def encoded(docs: DataFrame, text: str = "text", out: str = "ids", vocabulary: str | None = None,
-            words: int = LEXICON_WORDS) -> DataFrame:
-    """Add the token ids of each text as an array; a column named like ``out`` is replaced."""
+def shipped(docs: DataFrame, text: str, vocabulary: str | None, words: int) -> tuple[str, str]:
+    """Names under which every executor finds the vocabulary and the lexicon of the texts' frequent words."""
     spark, path = docs.sparkSession, vocabulary or vocabulary_path()
     ship_package(spark)
     spark.sparkContext.addFile(path)
-    name, lexicon = os.path.basename(path), ship_lexicon(spark, frequent_words(docs, text, words), path)
+    return os.path.basename(path), ship_lexicon(spark, frequent_words(docs, text, words), path)
+
+
+def encoded(docs: DataFrame, text: str = "text", out: str = "ids", vocabulary: str | None = None,
+            words: int = LEXICON_WORDS) -> DataFrame:
+    """Add the token ids of each text as an array; a column named like ``out`` is replaced."""
+    files = shipped(docs, text, vocabulary, words)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]
-        for own in _encoder(name, lexicon).encode_all(t.as_py() or "" for t in texts):
+        for own in _encoder(*files).encode_all(t.as_py() or "" for t in texts):
             ids.extend(own)
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
@@ -261,24 +265,48 @@ def encoded(docs: DataFrame, text: str = "text", out: str = "ids", vocabulary: s
     return docs.withColumn(out, F.arrow_udf(encode, "array<int>")(F.col(text)))
 
 
+def decode(tokens: np.ndarray, ids: array) -> str:
+    """The text of token ids: the tokens, word ends marked, joined by spaces."""
+    return " ".join(tokens[np.frombuffer(ids, np.int32)])
+
+
 def decoded(spark: SparkSession, ids: Column, vocabulary: str | None = None) -> Column:
-    """The text of an array of ids: its tokens, word ends marked, joined by spaces."""
+    """The text of an array of ids; null stays null."""
     path = vocabulary or vocabulary_path()
     ship_package(spark)
     spark.sparkContext.addFile(path)
     name = os.path.basename(path)
 
-    def decode(rows: pa.Array) -> pa.Array:
-        tokens = _tokens(name)
-        return pa.array((" ".join(tokens[row.values.to_numpy(zero_copy_only=False)]) if row.is_valid else None
-                         for row in rows), pa.string())
+    def texts(rows: pa.Array) -> pa.Array:
+        tokens = _encoder(name, None).merger.tokens
+        return pa.array((decode(tokens, array("i", row.as_py())) if row.is_valid else None for row in rows), pa.string())
+
+    return F.arrow_udf(texts, "string")(ids)
+
+
+def token_digests(docs: DataFrame, text: str = "text", vocabulary: str | None = None,
+                  words: int = LEXICON_WORDS) -> Column:
+    """Number of tokens of each text, with digests of its ids and of the text they decode to.
+
+    Each text is encoded once, and neither its ids nor the decoded text leave the task.
+    """
+    files = shipped(docs, text, vocabulary, words)
+
+    def digest(texts: pa.Array) -> pa.Array:
+        encoder, counts, ids_hashes, text_hashes = _encoder(*files), [], [], []
+        tokens, numbers = encoder.merger.tokens, encoder.merger.numbers
+        for ids in encoder.encode_all(t.as_py() or "" for t in texts):
+            counts.append(len(ids))
+            ids_hashes.append(sha256(decode(numbers, ids).encode()).hexdigest())
+            text_hashes.append(sha256(decode(tokens, ids).encode()).hexdigest())
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(ids_hashes, pa.string()), pa.array(text_hashes, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(F.col(text))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    docs = encoded(load(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2(decoded(spark, F.col("ids")), 256).alias("decoded_sha256"))
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", token_digests(docs).alias("own")).select("doc_id", "own.*")
