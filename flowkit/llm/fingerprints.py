@@ -18,6 +18,8 @@ id come last, in the order of their text's hash.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,6 +86,15 @@ def likeness_of(left: Column, right: Column) -> Column:
     return F.arrow_udf(compare, "double")(left, right)
 
 
+def range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, looking at few of them per row."""
+    step = math.isqrt(len(bounds)) + 1
+    every = F.array(*map(F.lit, bounds)).cast("array<long>")
+    coarse = F.array(*map(F.lit, bounds[step - 1::step])).cast("array<long>")
+    skipped = F.size(F.filter(coarse, lambda b: b <= value)) * step
+    return skipped + F.size(F.filter(F.slice(every, skipped + 1, F.lit(step)), lambda b: b <= value))
+
+
 def with_next(docs: DataFrame, ranges: int, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``id``, ``row`` and ``next``: each document and the one after it by id, as whole rows.
 
@@ -95,18 +106,17 @@ def with_next(docs: DataFrame, ranges: int, id_col: str = "doc_id", text: str =
     # documents without an id are spread over further ranges by the hash of their text
     spread = F.when(F.col("id").isNull(), F.col("hash"))
     after = len(bounds) + 1 + F.floor((spread / float(1 << 63) + 1) / 2 * ranges)
-    place = F.when(F.col("id").isNull(), after)
-    place = place.otherwise(F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b <= F.col("id"))))
+    place = F.when(F.col("id").isNull(), after).otherwise(range_of(F.col("id"), bounds))
     dealt = rows.withColumns({"spread": spread, "range": place.cast("int")})
-    # one row per range: its first document
+    # one row per range: its first document, which the range before needs too
     firsts = sorted(tuple(r) for r in dealt.groupBy("range").agg(F.min("id"), F.min("spread")).collect())
-    guests = F.lit(None).cast("int")
-    for k, (_, first_id, first_spread) in enumerate(firsts):
-        is_first = F.col("id").eqNullSafe(F.lit(first_id)) & F.col("spread").eqNullSafe(F.lit(first_spread))
-        guests = F.when(is_first, F.lit(firsts[k - 1][0])).otherwise(guests)
+    before = [(id_, hash_, firsts[k - 1][0]) for k, (_, id_, hash_) in enumerate(firsts)]
+    first = F.broadcast(docs.sparkSession.createDataFrame(before, "first_id long, first_spread long, before int"))
+    dealt = dealt.join(first, F.col("id").eqNullSafe(F.col("first_id"))
+                       & F.col("spread").eqNullSafe(F.col("first_spread")), "left")
     both = dealt.withColumn("at", F.explode(F.array_compact(F.array(
         F.struct(F.col("range"), F.lit(False).alias("guest")),
-        F.when(guests.isNotNull(), F.struct(guests.alias("range"), F.lit(True).alias("guest")))))))
+        F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))))))
     order = Window.partitionBy("at.range").orderBy("at.guest", F.col("id").asc_nulls_last(), "hash")
     return both.withColumn("next", F.lead("row").over(order)).where(~F.col("at.guest")).select("id", "row", "next")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -395,3 +396,26 @@ def test_rows_without_an_id_and_clashing_columns(spark):
     assert mixing.mix(rows).columns == rows.columns
     assert set(quality.judge(quality.measure(rows)).columns) > {"size", "kept"}
     assert bpe.encoded(rows).select("slot", "ids").count() == 4
+
+
+def test_next_documents_over_thousands_of_ranges(spark):
+    """Every document meets the next one by id, also with repeated ids, missing ids and more ranges than rows."""
+    ids = [3 * i for i in range(2000)] + [600, 600, None, None]
+    docs = spark.createDataFrame([(i, f"text {k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    got = fingerprints.with_next(docs, 5000).select("id", "row.text", "next.doc_id", F.col("next.text").alias("after")).collect()
+    assert sorted(r.text for r in got) == sorted(r.after for r in got)  # each follows exactly one
+    order = {None: math.inf}
+    wrong = [r for r in got if order.get(r.doc_id, r.doc_id) < order.get(r.id, r.id)]
+    assert len(wrong) == 1  # only the last is followed by the first
+
+
+def test_each_text_is_encoded_once(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = docs.select(bpe.token_digests(docs).alias("own")).select("own.*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("digest(text") == 1 and plan.count("ArrowEvalPython") == 1
+
+
+def test_decoding_ids(spark):
+    docs = bpe.encoded(spark.createDataFrame([("Two words",), ("",), (None,)], "text string"))
+    texts = docs.select("text", bpe.decoded(spark, F.col("ids")).alias("back")).collect()
+    assert [r.back for r in texts] == ["two</w> words</w>", "", ""]
