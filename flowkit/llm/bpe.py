@@ -39,7 +39,7 @@ from flowkit.tables import load
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-REMEMBERED = 1_000_000  # letters of words that a task keeps at hand before it starts afresh
+REMEMBERED = 3_000_000  # letters of words that a task keeps at hand before it starts afresh
 LONG = 64  # letters from which a word is merged by itself
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
