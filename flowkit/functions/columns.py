@@ -33,9 +33,14 @@ def exact_mean(c: str | Column) -> Column:
     return exact_sum(c) / F.count(_col(c)).cast("double")
 
 
+# A decimal number with an optional exponent.  Casts would also take NaN, Infinity and 10d.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_to_double(c: str | Column) -> Column:
-    """Text to double; blank, null or non-numeric text gives null (no ANSI error)."""
-    return F.trim(_col(c)).try_cast("double")
+    """Text to double; blank, null or non-numeric text, NaN included, gives null (no ANSI error)."""
+    v = F.trim(_col(c))
+    return F.when(v.rlike(DECIMAL_NUMBER), v.try_cast("double"))
 
 
 def text_to_int(c: str | Column) -> Column:

@@ -35,6 +35,16 @@ def range_split(df: DataFrame, keys: Sequence[str], n: int = 12) -> DataFrame:
     return df.repartitionByRange(n, *keys)
 
 
+def sorted_split(df: DataFrame, keys: Sequence[str], n: int = 12) -> DataFrame:
+    """Sorted partitions of similar size, each continuing where the one before it ends; nulls come first.
+
+    Rows with equal keys are told apart by their content and a fixed random number, so
+    one frequent value, or one row repeated many times, fills several partitions.
+    """
+    tie = F.struct(F.xxhash64(*df.columns), F.rand(17))
+    return df.withColumn("_tie", tie).repartitionByRange(n, *keys, "_tie").sortWithinPartitions(*keys).drop("_tie")
+
+
 def narrow(df: DataFrame, n: int) -> DataFrame:
     """Fewer partitions (and output files) without a shuffle."""
     return df.coalesce(n)

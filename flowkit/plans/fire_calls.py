@@ -7,11 +7,14 @@ becomes null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.functions.columns import text_to_bool, text_to_double
 from flowkit.operators.summarise import count_by, distinct_values, most_frequent
+from flowkit.sources.files import QUOTED_TEXT, column_report, narrowest_types, read_csv, with_types
 from flowkit.sources.schemas import FIRE_CALL_COLUMNS, FIRE_CALL_TYPES
 from flowkit.tables import load
 
@@ -74,7 +77,7 @@ def fire_calls_distinct_types(spark: SparkSession, root: str) -> DataFrame:
 
 FIRE_CALLS_LONG_DELAYS_SQL = """
 SELECT call_number, unit_id, call_type, TRY_CAST(TRIM(delay) AS DOUBLE) AS delay_minutes
-FROM fire_calls WHERE TRY_CAST(TRIM(delay) AS DOUBLE) * 60 > 300
+FROM fire_calls WHERE isfinite(TRY_CAST(TRIM(delay) AS DOUBLE)) AND TRY_CAST(TRIM(delay) AS DOUBLE) * 60 > 300
 """
 
 
@@ -126,3 +129,38 @@ def fire_calls_mean_delay(spark: SparkSession, root: str) -> DataFrame:
     return calls(spark, root).agg(
         (F.sum(d.cast("decimal(38,12)")).cast("double") / F.count(d)).alias("mean_delay"),
         F.count(d).alias("readable"))
+
+
+FIRE_CALLS_CSV_MODES_SQL = f"""
+WITH raw AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM fire_calls) ON COLUMNS(*) INTO NAME c VALUE v),
+     declared AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ({FIRE_CALLS_TYPED_READ_SQL})) ON COLUMNS(*) INTO NAME c VALUE v),
+     fits AS (SELECT c, COUNT(*) AS filled,
+                     CASE WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) THEN 'int'
+                          WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) THEN 'bigint'
+                          WHEN bool_and(TRY_CAST(v AS DOUBLE) IS NOT NULL) THEN 'double'
+                          WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS inferred
+              FROM raw WHERE v <> '' GROUP BY c),
+     typed AS (SELECT c, COUNT(*) AS filled FROM declared WHERE v <> '' GROUP BY c),
+     names AS (SELECT UNNEST({FIRE_CALL_COLUMNS}) AS c, UNNEST({[FIRE_CALL_TYPES.get(c, "string") for c in FIRE_CALL_COLUMNS]}) AS t,
+                      UNNEST(range(1, {len(FIRE_CALL_COLUMNS) + 1}))::INTEGER AS position),
+     modes AS (SELECT UNNEST(['headerless', 'header', 'tab', 'inferred', 'typed']) AS mode)
+SELECT mode, position, CASE mode WHEN 'headerless' THEN '_c' || (position - 1) ELSE names.c END AS column_name,
+       CASE mode WHEN 'inferred' THEN coalesce(inferred, 'string') WHEN 'typed' THEN t ELSE 'string' END AS data_type,
+       (SELECT COUNT(*) FROM fire_calls) AS records,
+       coalesce(CASE mode WHEN 'typed' THEN typed.filled ELSE fits.filled END, 0) AS filled
+FROM modes CROSS JOIN names LEFT JOIN fits ON fits.c = names.c LEFT JOIN typed ON typed.c = names.c
+"""
+
+
+def csv_modes(spark: SparkSession, plain_dir: str, header_dir: str, tab_dir: str) -> DataFrame:
+    """Columns, types and filled values of dispatch records landed as text, as five ways of reading give them.
+
+    The files under ``plain_dir`` have no header line; those under ``tab_dir`` are separated by tabs.
+    """
+    named = read_csv(spark, header_dir, **QUOTED_TEXT)
+    modes = {"headerless": read_csv(spark, plain_dir, header=False, **QUOTED_TEXT), "header": named,
+             "tab": read_csv(spark, tab_dir, sep="\t", **QUOTED_TEXT), "inferred": with_types(named, narrowest_types(named)),
+             "typed": typed_calls(named)}
+    reports = [column_report(df).select(F.lit(mode).alias("mode"), "position", "column_name", "data_type", "records", "filled")
+               for mode, df in modes.items()]
+    return reduce(DataFrame.union, reports)

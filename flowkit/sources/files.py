@@ -6,11 +6,14 @@ save mode; reruns replace what an earlier run of the same job wrote.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flowkit.functions.columns import DECIMAL_NUMBER
+
 # Six fractional digits, so text output keeps microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -18,6 +21,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # field ("") is empty text.  Spark's default treats both as null.
 NULL_MARKER = "\\N"
 
+# Values with quotes, separators or line breaks inside: quotes are doubled, and a value may span lines.  Such a file
+# is read by one task, so files should be of modest size.
+QUOTED_TEXT = {"multiLine": "true", "escape": '"'}
+
 # Text written to CSV keeps its leading and trailing spaces.
 CSV_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -78,6 +85,43 @@ def _with_text_field(schema: StructType | str, name: str) -> StructType | str:
     return f"{schema}, `{name}` string"
 
 
+def filled(c: str) -> Column:
+    """Whether a column of any type holds a value that is neither null nor empty text."""
+    return F.coalesce(F.col(c).cast("string") != "", F.lit(False))
+
+
+def narrowest_types(df: DataFrame) -> dict[str, str]:
+    """For each text column the first of int, bigint, double, boolean and string that fits all its filled values.
+
+    One aggregate tests every column, whatever the number of files.  A value sets a
+    bit for each type it fits, and the bits that all values of a column share tell its types.
+    A column without any filled value stays string.
+    """
+    types, v = ("int", "bigint", "double", "boolean"), F.col("v")
+    whole = v.rlike("^[+-]?[0-9]+$")
+    fits = F.when(whole & v.try_cast("int").isNotNull(), 7).when(whole & v.try_cast("bigint").isNotNull(), 6).when(
+        v.rlike(DECIMAL_NUMBER), 4).when(F.lower(v).isin("true", "false"), 8).otherwise(0)
+    values = df.select(F.posexplode(F.array(*df.columns)).alias("i", "v")).where(filled("v"))
+    shared = dict(values.groupBy("i").agg(F.bit_and(fits)).collect())
+    return {c: next((t for bit, t in enumerate(types) if shared.get(i, 0) >> bit & 1), "string") for i, c in enumerate(df.columns)}
+
+
+def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Text columns cast to ``types``; text that does not fit, empty text included, gives null."""
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if types.get(c, "string") != "string" else c for c in df.columns])
+
+
+def column_report(df: DataFrame) -> DataFrame:
+    """One row per column: ``position``, ``column_name``, ``data_type``, all ``records`` and the ``filled`` ones."""
+    columns = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"))
+               for i, (c, t) in enumerate(df.dtypes)]
+    values = df.select(F.posexplode(F.array(*[filled(c).cast("int") for c in df.columns])).alias("i", "n"))
+    counts = values.groupBy((F.col("i") + 1).alias("position")).agg(F.count("n").alias("records"), F.sum("n").alias("filled"))
+    listed = df.sparkSession.range(1).select(F.inline(F.array(*columns)))
+    return listed.join(F.broadcast(counts), "position", "left").select(
+        "position", "column_name", "data_type", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "filled")])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True,
               timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write CSV with a header and microsecond timestamps; overwrite replaces a previous run."""

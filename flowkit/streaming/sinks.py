@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowkit.session import local_path, ship_package
@@ -60,6 +61,20 @@ def to_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return _writer(df, checkpoint, mode, name, trigger).foreachBatch(fn).start()
 
 
+def to_printout(df: DataFrame, checkpoint: str, rows: int = 10, name: str | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Print the first rows of each micro-batch.
+
+    Spark's console sink brings every row of a batch to the driver.  Here each
+    task hands over at most ``rows``, while the batch is still read whole and once.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.orderBy(F.monotonically_increasing_id()).limit(rows).show(rows, truncate=False)
+
+    return to_batches(df, show, checkpoint, "append", name, trigger)
+
+
 def to_snapshot(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
                 trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Complete-mode output: each micro-batch overwrites ``path`` with the whole current result.
