@@ -1,49 +1,38 @@
 """A table with numbered versions: update, delete, merge, time travel and restore.
 
-Spark's Parquet tables have no UPDATE, DELETE, MERGE or time travel, so the
-table is kept as three plain Parquet datasets under one folder:
-
-* ``table``: the catalog table.  Its files hold the version-0 load and never
-  change.  Each row carries a ``_row_id`` assigned at load.
-* ``changes``: the change log, partitioned by ``_version``.  A write adds
-  the new image of every row it touched (``_deleted`` marks a removed row),
-  keyed by ``(_born, _row_id)``; rows inserted at version *v* are born at
-  *v*, loaded rows at 0.
-* ``commits``: one small row per version (operation, rows affected, time).
-* ``rules`` and ``columns``: the table's data rules and its column order.
-* ``bases``: compacted snapshots (:meth:`VersionedTable.compact`).  Reading a
-  version starts from the newest snapshot at or before it, so the change log
-  that must be shuffled stays short however long the history grows.
+The rows lie in plain Parquet folders, one per partition value, and a version is a
+list of such folders.  A change writes new folders for the partition values that it
+touches, and the next version lists them in place of the old ones:
 
-A version is visible once its commit row exists; images of a version that
-never committed are ignored and overwritten by the next write.
+* ``data/_version=N``: the folders written by version N.  Those of version 0 belong to the
+  catalog table, which also declares the columns, their comments and the partitioning.
+* ``commits``: one row per version with its operation, rows affected, time and folders.
+* ``rules`` and ``columns``: the table's data rules and its column order.
 
-Reading version *v* takes the latest image per key among changes up to *v*
-(a shuffle of changed rows only) and the loaded rows that have no such
-image (an anti join; the loaded rows are not shuffled when the changed keys
-are few, because adaptive execution then broadcasts them).
+Reading any version is a scan of its folders, without a join or shuffle.  A change costs a
+pass over the partition values it touches.  A version exists once its commit row does; folders
+of a write that failed are listed nowhere, and the next write replaces them.
 
-Limits: one writer at a time; rules are enforced only on writes made
-through this class.
+Limits: one writer at a time; rules are enforced only on writes made through this class.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flowkit.operators.constraints import RuleViolation, breaks, not_null_rule, require, violations
-from flowkit.operators.layout import cached
+from flowkit.operators.layout import cached, rebalance
 from flowkit.operators.relate import maybe_broadcast
 from flowkit.sources.catalog import create_table, describe_table
 
-KEY = ["_born", "_row_id"]
-COMMITS = "version bigint, operation string, rows_affected bigint, committed_at timestamp"
+COMMITS = ("version bigint, operation string, rows_affected bigint, committed_at timestamp, "
+           "folders array<string>")
 RULES = "name string, kind string, condition string"
 
 
@@ -57,20 +46,17 @@ class VersionedTable:
             order = spark.read.schema("position int, name string").json(f"{self.path}/columns").collect()
             columns = [r.name for r in sorted(order, key=lambda r: r.position)]
         self.columns = list(columns)
-        self._commit_rows: list | None = None
+        declared = spark.table(name).schema
+        self.schema = StructType([declared[c] for c in self.columns])
+        self._commit_rows: list[Row] | None = None
         self._rule_rows: list[tuple[str, str, str]] | None = None
-        self._base_versions: list[int] | None = None
         self.partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
     # --- layout -------------------------------------------------------------------
 
     @property
-    def table_path(self) -> str:
-        return f"{self.path}/table"
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
+    def data_path(self) -> str:
+        return f"{self.path}/data"
 
     @property
     def commits_path(self) -> str:
@@ -85,11 +71,10 @@ class VersionedTable:
                partition_by: Sequence[str] = (), comments: Mapping[str, str] | None = None,
                not_null: Sequence[str] = (), checks: Mapping[str, str] | None = None) -> "VersionedTable":
         """Create an empty versioned table with column comments and rules."""
-        full = StructType(list(schema.fields) + [StructField("_row_id", LongType())])
-        create_table(spark, name, full, partition_by, f"{path.rstrip('/')}/table", comments)
+        path = path.rstrip("/")
+        create_table(spark, name, schema, partition_by, f"{path}/data/_version=0", comments)
         order = [(i, f.name) for i, f in enumerate(schema.fields)]
-        spark.createDataFrame(order, "position int, name string").coalesce(1).write.mode("overwrite").json(
-            f"{path.rstrip('/')}/columns")
+        spark.createDataFrame(order, "position int, name string").coalesce(1).write.mode("overwrite").json(f"{path}/columns")
         table = cls(spark, name, path, [f.name for f in schema.fields])
         rules = [(f"not_null_{c}", "not_null", not_null_rule(c)) for c in not_null]
         rules += [(n, "check", c) for n, c in (checks or {}).items()]
@@ -128,9 +113,10 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """Versions, newest first: operation, rows affected and commit time."""
-        return self.spark.read.schema(COMMITS).parquet(self.commits_path).orderBy(F.col("version").desc())
+        commits = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        return commits.drop("folders").orderBy(F.col("version").desc())
 
-    def _commits(self) -> list:
+    def _commits(self) -> list[Row]:
         if self._commit_rows is None:
             self._commit_rows = self.spark.read.schema(COMMITS).parquet(self.commits_path).orderBy("version").collect()
         return self._commit_rows
@@ -141,118 +127,91 @@ class VersionedTable:
 
     def version_at(self, when: dt.datetime) -> int:
         """The latest version committed at or before ``when``."""
-        at = [c.version for c in self._commits() if c.committed_at.astimezone(dt.timezone.utc) <= when.astimezone(dt.timezone.utc)]
+        when = when.astimezone(dt.timezone.utc)
+        at = [c.version for c in self._commits() if c.committed_at.astimezone(dt.timezone.utc) <= when]
         if not at:
             raise ValueError(f"no version of {self.name} committed at or before {when}")
         return at[-1]
 
-    def _commit(self, version: int, operation: str, rows: int) -> None:
+    def _commit(self, version: int, operation: str, rows: int, folders: Sequence[str]) -> None:
+        """Add a version; each is at least a microsecond later than the one before, so times tell them apart."""
         now = dt.datetime.now(dt.timezone.utc)  # with its zone, so Spark stores the right instant everywhere
         prev = self._commits()
-        if prev and prev[-1].committed_at:
-            now = max(now, prev[-1].committed_at.astimezone(dt.timezone.utc))
-        row = self.spark.createDataFrame([(version, operation, rows, now)], COMMITS)
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commit_rows = [*prev, Row(version=version, operation=operation, rows_affected=rows, committed_at=now)]
+        if prev:
+            now = max(now, prev[-1].committed_at.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
+        row = Row(version=version, operation=operation, rows_affected=rows, committed_at=now, folders=sorted(folders))
+        self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commit_rows = [*prev, row]
 
     # --- reading -----------------------------------------------------------------------------
 
-    def _base(self) -> DataFrame:
-        return self.spark.table(self.name).withColumn("_born", F.lit(0).cast("int"))
-
-    def _fields_ddl(self) -> str:
-        types = {f.name: f.dataType.simpleString() for f in self._base().schema.fields}
-        return ", ".join(f"`{c}` {types[c]}" for c in self.columns)
-
-    def _log(self) -> DataFrame:
-        schema = f"_born int, _row_id bigint, {self._fields_ddl()}, _deleted boolean, _version int"
-        return self.spark.read.schema(schema).parquet(self.changes_path)
-
-    def _latest_images(self, version: int, after: int = 0) -> DataFrame:
-        log = self._log().where((F.col("_version") > after) & (F.col("_version") <= version))
-        image = F.struct(*[F.col(c) for c in self.columns], F.col("_deleted"))
-        latest = log.groupBy(*KEY).agg(F.max_by(image, "_version").alias("_img"))
-        return latest.select(*KEY, *[F.col(f"_img.{c}").alias(c) for c in self.columns],
-                             F.col("_img._deleted").alias("_deleted"))
-
-    def read(self, version: int | None = None, as_of: dt.datetime | None = None,
-             with_keys: bool = False) -> DataFrame:
-        """The table as it stood at ``version`` (or at time ``as_of``); the current version by default."""
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that hold a version's rows, the current one's by default."""
         current = self.version()
-        v = self.version_at(as_of) if as_of is not None else current if version is None else version
+        v = current if version is None else version
         if v < 0 or v > current:
             raise ValueError(f"{self.name} has no version {v}")
-        bv = max([b for b in self.base_versions() if b <= v], default=0)
-        base = self._base() if bv == 0 else self.spark.read.schema(
-            f"_born int, _row_id bigint, {self._fields_ddl()}").parquet(self._snapshot_path(bv))
-        if v == bv:
-            state = base
-        else:
-            latest = self._latest_images(v, after=bv)
-            if bv == 0:
-                changed = latest.where(F.col("_born") == 0).select("_row_id")
-                alive = base.join(changed, "_row_id", "left_anti")
-            else:
-                alive = base.join(latest.select(*KEY), KEY, "left_anti")
-            state = alive.unionByName(latest.where(~F.col("_deleted")).drop("_deleted"))
-        cols = (KEY if with_keys else []) + self.columns
-        return state.select(*cols)
+        return list(self._commits()[v].folders)
+
+    def _rows(self, folders: Sequence[str], with_value: bool = False) -> DataFrame:
+        """The rows in ``folders``; ``with_value`` adds the partition value's folder name (``_value``)."""
+        value = F.regexp_extract("_metadata.file_path", r"/_version=\d+/(.*?)/?[^/]+$", 1)
+        extra = [value.alias("_value")] if with_value else []
+        if not folders:
+            none = self.spark.createDataFrame([], self.schema)
+            return none.withColumn("_value", F.lit("")) if with_value else none
+        files = self.spark.read.schema(self.schema).option("basePath", self.data_path).parquet(
+            *[f"{self.data_path}/{f}" for f in folders])
+        return files.select(*self.columns, *extra)
+
+    def read(self, version: int | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+        """The table as it stood at ``version`` (or at time ``as_of``); the current version by default."""
+        return self._rows(self.folders(self.version_at(as_of) if as_of is not None else version))
 
     # --- writing ------------------------------------------------------------------------------
 
-    def _write_images(self, version: int, images: DataFrame) -> tuple[int, int]:
-        """Write a version's row images, then validate what was written.
+    def _written(self, version: int) -> tuple[int, list[str]]:
+        """Row count and folders of what ``version`` has written, after testing its rows against the rules.
 
-        Validation reads only the changed rows.  If a rule is broken the
-        version is not committed: readers never see it and the next write
-        replaces its folder.
-        Returns (images, images of rows born in this version).
+        If a rule is broken the version is not committed, so readers never see it.
         """
-        path = f"{self.changes_path}/_version={version}"
-        images.select(*KEY, *self.columns, "_deleted").write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
         rules = self.rules()
-        live = ~F.col("_deleted")
-        checks = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("_born") == version).alias("born")]
-        checks += [F.count_if(live & breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
-        stats = written.agg(*checks).first()
-        broken = {n: stats[f"r{i}"] for i, n in enumerate(rules) if stats[f"r{i}"]}
+        tests = [F.count_if(breaks(c)).alias(f"r{i}") for i, c in enumerate(rules.values())]
+        found = self._rows([f"_version={version}"], True).groupBy("_value").agg(F.count(F.lit(1)).alias("n"), *tests).collect()
+        broken = {n: total for i, n in enumerate(rules) if (total := sum(r[f"r{i}"] for r in found))}
         if broken:
             raise RuleViolation(f"rows break table rules: {broken}; nothing was committed")
-        return stats["n"], stats["born"]
+        # File paths are given percent-encoded.
+        return sum(r.n for r in found), [f"_version={version}/{unquote(r['_value'])}".rstrip("/") for r in found]
+
+    def _write(self, version: int, df: DataFrame) -> tuple[int, list[str]]:
+        rows = rebalance(df.select(*self.columns), *self.partition_by)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.data_path}/_version={version}")
+        return self._written(version)
+
+    def _split_required(self, df: DataFrame, quarantine: str | None) -> DataFrame:
+        """Send rows without a required value to ``quarantine``, if one is given; return the others."""
+        if not quarantine:
+            return df
+        bad = F.lit(False)
+        for c in self.not_null():
+            bad = bad | breaks(not_null_rule(c))
+        df.where(bad).write.mode("append").parquet(quarantine)
+        return df.where(~bad)
 
     def load(self, df: DataFrame, quarantine: str | None = None) -> int:
         """Load rows as version 0.  Rows breaking a NOT NULL rule go to ``quarantine``;
         rows breaking a CHECK rule make the load fail."""
         if self.version() >= 0:
             raise ValueError(f"{self.name} is already loaded")
-        nn = {f"not_null_{c}": not_null_rule(c) for c in self.not_null()}
-        bad = F.lit(False)
-        for cond in nn.values():
-            bad = bad | breaks(cond)
-        if quarantine:
-            df.where(bad).write.mode("overwrite").parquet(quarantine)
-        good = df.where(~bad)
-        require(good, {n: c for n, c in self.rules().items() if n not in nn})
-        table_cols = self.spark.table(self.name).columns
-        good.withColumn("_row_id", F.monotonically_increasing_id()).select(*table_cols).write.insertInto(self.name)
-        loaded = self.spark.table(self.name).count()
-        self._commit(0, "WRITE", loaded)
+        good = rebalance(self._split_required(df, quarantine), *self.partition_by)
+        good.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
+        loaded, folders = self._written(0)
+        self._commit(0, "WRITE", loaded, folders)
         return loaded
 
     def _typed(self, df: DataFrame) -> DataFrame:
-        types = {f.name: f.dataType for f in self._base().schema.fields}
-        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in self.columns])
-
-    def _split_not_null(self, df: DataFrame, quarantine: str | None) -> DataFrame:
-        """Send rows breaking a NOT NULL rule to ``quarantine``; return the others."""
-        bad = F.lit(False)
-        for c in self.not_null():
-            bad = bad | breaks(not_null_rule(c))
-        if quarantine:
-            df.where(bad).write.mode("append").parquet(quarantine)
-            return df.where(~bad)
-        return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
     def append(self, df: DataFrame, quarantine: str | None = None) -> int:
         """Add rows (columns matched by name) as a new version.
@@ -261,11 +220,8 @@ class VersionedTable:
         (as at load); otherwise any rule break refuses the whole append.
         """
         v = self._next()
-        df = self._split_not_null(df, quarantine)
-        images = (self._typed(df).withColumn("_born", F.lit(v).cast("int"))
-                  .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
-        n, _ = self._write_images(v, images)
-        self._commit(v, "WRITE", n)
+        n, new = self._write(v, self._typed(self._split_required(df, quarantine)))
+        self._commit(v, "WRITE", n, self.folders() + new)
         return n
 
     def insert_rows(self, rows: Sequence[Mapping[str, object]]) -> int:
@@ -277,12 +233,9 @@ class VersionedTable:
     def overwrite(self, df: DataFrame) -> int:
         """Replace every row by ``df`` as a new version; older versions stay readable."""
         v = self._next()
-        gone = self.read(with_keys=True).withColumn("_deleted", F.lit(True))
-        new = (self._typed(df).withColumn("_born", F.lit(v).cast("int"))
-               .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
-        n, n_new = self._write_images(v, gone.unionByName(new.select(*KEY, *self.columns, "_deleted")))
-        self._commit(v, "WRITE", n_new)
-        return n_new
+        n, new = self._write(v, self._typed(df))
+        self._commit(v, "WRITE", n, new)
+        return n
 
     def _next(self) -> int:
         v = self.version()
@@ -290,25 +243,33 @@ class VersionedTable:
             raise ValueError(f"{self.name} has no version to change")
         return v + 1
 
-    def update(self, where: str | Column, assignments: Mapping[str, Column | object]) -> int:
-        """Set columns of the rows where ``where`` is true; false or null leaves a row as it is."""
+    def _touched(self, matched: DataFrame) -> tuple[int, list[str], list[str]]:
+        """Number of ``matched`` rows, and the current folders of their partition values and of all others."""
+        counts = dict(matched.groupBy("_value").count().collect())
+        values = {unquote(value) for value in counts}
+        hit = [f for f in self.folders() if f.partition("/")[2] in values]
+        return sum(counts.values()), hit, [f for f in self.folders() if f not in hit]
+
+    def _rewrite(self, operation: str, where: str | Column, change) -> int:
+        """Commit a version in which ``change(rows, condition)`` replaces the partition values with matching rows."""
         v = self._next()
-        cond = F.expr(where) if isinstance(where, str) else where
-        matched = self.read(with_keys=True).where(F.coalesce(cond, F.lit(False)))
-        images = matched.withColumns({c: (x if isinstance(x, Column) else F.lit(x)).cast(
-            matched.schema[c].dataType) for c, x in assignments.items()}).withColumn("_deleted", F.lit(False))
-        n, _ = self._write_images(v, images)
-        self._commit(v, "UPDATE", n)
+        cond = F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
+        n, hit, rest = self._touched(self._rows(self.folders(), True).where(cond))
+        new = self._write(v, change(self._rows(hit), cond))[1] if n else []
+        self._commit(v, operation, n, rest + new)
         return n
 
+    def update(self, where: str | Column, assignments: Mapping[str, Column | object]) -> int:
+        """Set columns of the rows where ``where`` is true; false or null leaves a row as it is."""
+        def change(rows: DataFrame, cond: Column) -> DataFrame:
+            new = {c: (x if isinstance(x, Column) else F.lit(x)).cast(self.schema[c].dataType) for c, x in assignments.items()}
+            return rows.withColumns({c: F.when(cond, x).otherwise(F.col(c)) for c, x in new.items()})
+
+        return self._rewrite("UPDATE", where, change)
+
     def delete(self, where: str | Column) -> int:
         """Remove the rows where ``where`` is true."""
-        v = self._next()
-        cond = F.expr(where) if isinstance(where, str) else where
-        images = self.read(with_keys=True).where(F.coalesce(cond, F.lit(False))).withColumn("_deleted", F.lit(True))
-        n, _ = self._write_images(v, images)
-        self._commit(v, "DELETE", n)
-        return n
+        return self._rewrite("DELETE", where, lambda rows, cond: rows.where(~cond))
 
     def merge(self, source: DataFrame, on: Sequence[str], update: Sequence[str],
               insert_when: str | Column | None = None) -> tuple[int, int]:
@@ -316,101 +277,52 @@ class VersionedTable:
 
         A matched row takes the source's ``update`` columns; an unmatched
         source row is inserted (all columns, by name) where ``insert_when``
-        holds.  Fails, writing nothing, if a target row matches several
+        holds.  Fails, committing nothing, if a target row matches several
         source rows or an inserted row breaks a rule.  Returns (updated,
         inserted).
         """
         v = self._next()
-        target = self.read(with_keys=True)
         keyed = source.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on)))
-        src = maybe_broadcast(keyed.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update]))
-        # Keys present on both sides: a scan of the target's key columns only.
-        matched_keys = target.select(*on).join(src.select(*on), list(on), "left_semi").distinct()
-        with cached(matched_keys):
+        src = maybe_broadcast(keyed.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update], F.lit(True).alias("_hit")))
+        # Keys present on both sides, with their rows per partition value: a scan of the target's key columns only.
+        matched = self._rows(self.folders(), True).join(src.select(*on), list(on), "left_semi").groupBy(*on, "_value").count()
+        with cached(matched):
+            keys = matched.select(*on).distinct()
             repeated = keyed.groupBy(*on).count().where(F.col("count") > 1).select(*on)
-            if repeated.join(matched_keys, list(on), "left_semi").limit(1).count():
+            if repeated.join(keys, list(on), "left_semi").limit(1).count():
                 raise RuleViolation("a target row matches more than one source row; nothing was written")
-            updated = (target.join(src, list(on), "inner")
-                       .withColumns({c: F.col(f"_src_{c}") for c in update})
-                       .drop(*[f"_src_{c}" for c in update]).withColumn("_deleted", F.lit(False)))
-            new = source.join(matched_keys, list(on), "left_anti")
+            _, hit, rest = self._touched(matched)
+            updated = matched.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+            taken = {c: F.when(F.col("_hit"), F.col(f"_src_{c}")).otherwise(F.col(c)) for c in update}
+            changed = self._rows(hit).join(src, list(on), "left").withColumns(taken).select(*self.columns)
+            new = source.join(keys, list(on), "left_anti")
             if insert_when is not None:
                 cond = F.expr(insert_when) if isinstance(insert_when, str) else insert_when
                 new = new.where(F.coalesce(cond, F.lit(False)))
-            inserted = (new.select(*self.columns).withColumn("_born", F.lit(v).cast("int"))
-                        .withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_deleted", F.lit(False)))
-            images = updated.select(*KEY, *self.columns, "_deleted").unionByName(
-                inserted.select(*KEY, *self.columns, "_deleted"))
-            n, n_ins = self._write_images(v, images)
-        self._commit(v, "MERGE", n)
-        return n - n_ins, n_ins
+            written, folders = self._write(v, changed.unionByName(self._typed(new)))
+            inserted = written - self._rows(hit).count()
+        self._commit(v, "MERGE", updated + inserted, rest + folders)
+        return updated, inserted
 
     def restore(self, version: int) -> int:
         """Make the table as it stood at ``version`` again, as a new version.
 
-        Only rows touched after ``version`` can differ, so only those are
-        compared and rewritten; their current images are their latest log
-        entries after ``version``, so the current version is never rebuilt.
-        Rows affected are the rows removed plus the rows added, counted as
-        multisets of whole rows.
+        The new version lists the old one's folders, so no row is written.  Rows affected are the rows
+        removed plus the rows added, counted as multisets of whole rows; only folders that differ are compared.
         """
         v = self._next()
-        cur = v - 1
-        after = self._latest_images(cur, after=version)
-        touched = after.select(*KEY)
-        old = self.read(version, with_keys=True).join(touched, KEY, "left_semi")
-        now = after.where(~F.col("_deleted")).drop("_deleted")
-        with cached(old), cached(now):
-            gone = now.join(old.select(*KEY), KEY, "left_anti").withColumn("_deleted", F.lit(True))
-            images = old.withColumn("_deleted", F.lit(False)).unionByName(gone)
-            self._write_images(v, images)
-            diff = (now.select(*self.columns, F.lit(1).alias("_n"))
-                    .unionByName(old.select(*self.columns, F.lit(-1).alias("_n")))
-                    .groupBy(*self.columns).agg(F.sum("_n").alias("_net")))
-            affected = diff.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
-        self._commit(v, "RESTORE", int(affected))
-        return int(affected)
-
-    # --- compaction ----------------------------------------------------------------------------
-
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.path}/bases/version={version}"
-
-    def base_versions(self) -> list[int]:
-        """Versions that have a compacted snapshot (version 0 is the loaded table)."""
-        if self._base_versions is None:
-            try:
-                rows = self.spark.read.schema("version int").json(f"{self.path}/bases_index").collect()
-            except AnalysisException as e:
-                if e.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                rows = []  # no snapshot written yet
-            self._base_versions = sorted(r.version for r in rows)
-        return self._base_versions
-
-    def compact(self) -> int:
-        """Write the current version as a snapshot that later reads start from.
-
-        Data and version numbers do not change; older versions still read
-        from their own base.  Returns the compacted version.
-        """
-        v = self.version()
-        if v <= 0 or v in self.base_versions():
-            return v
-        cols = [*KEY, *self.columns]
-        rebalance = self.read(v, with_keys=True).select(*cols).hint("rebalance", *self.partition_by)
-        rebalance.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._snapshot_path(v))
-        versions = [*self.base_versions(), v]
-        self.spark.createDataFrame([(b,) for b in versions], "version int").coalesce(1).write.mode(
-            "overwrite").json(f"{self.path}/bases_index")
-        self._base_versions = versions
-        return v
+        now, old = self.folders(), self.folders(version)
+        sides = [self._rows([f for f in a if f not in b]).withColumn("_n", F.lit(n)) for a, b, n in ((now, old, 1), (old, now, -1))]
+        net = sides[0].unionByName(sides[1]).groupBy(*self.columns).agg(F.sum("_n").alias("_net"))
+        affected = net.agg(F.coalesce(F.sum(F.abs("_net")), F.lit(0))).first()[0]
+        self._commit(v, "RESTORE", affected, old)
+        return affected
 
     # --- description ------------------------------------------------------------------------------
 
     def describe(self) -> DataFrame:
         """Columns with type, nullability (NOT NULL rules included), comment and partitioning."""
-        return describe_table(self.spark, self.name, self.not_null()).where(~F.col("col_name").startswith("_"))
+        return describe_table(self.spark, self.name, self.not_null())
 
     def check(self, df: DataFrame) -> DataFrame:
         """How many rows of ``df`` break each rule of the table."""

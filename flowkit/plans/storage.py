@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.operators.layout import colocate, range_split, rebalance, spread
+from flowkit.operators.layout import colocate, range_split, rebalance, sorted_split, spread
 from flowkit.operators.relate import maybe_broadcast
 from flowkit.session import scratch_path, shared_root, unique_name
 from flowkit.sources.catalog import (
@@ -203,15 +203,15 @@ def layout_profile(df: DataFrame, key: str, strategy: str) -> DataFrame:
 
 
 def trip_partition_profile(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
-    """Round-robin, hash and range layouts of the trips by pickup zone, side by side.
+    """Round-robin, hash, range and evenly sorted layouts of the trips by pickup zone, side by side.
 
     Hash and range layouts keep every zone in one partition (``keys_split``
     is 0) at the price of uneven sizes under a hot zone; round-robin evens the
-    sizes and splits every zone.
+    sizes and splits every zone; the sorted one splits only zones that cross a border.
     """
     trips = load(spark, root, "yellow_trips").select("pu_location_id")
     layouts = {"round_robin": spread(trips, n), "hash": colocate(trips, ["pu_location_id"], n),
-               "range": range_split(trips, ["pu_location_id"], n)}
+               "range": range_split(trips, ["pu_location_id"], n), "sorted": sorted_split(trips, ["pu_location_id"], n)}
     out = None
     for name, df in layouts.items():
         part = layout_profile(df, "pu_location_id", name)

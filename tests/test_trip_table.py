@@ -6,10 +6,13 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from conftest import assert_same_rows, data_dir, duck
+from flowkit.operators.changes import VersionedTable
 from flowkit.operators.constraints import RuleViolation
 from flowkit.plans import trip_table as T
+from flowkit.session import scratch_path, unique_name
 
 RESTORE_AFFECTED_SQL = f"""
 SELECT (SELECT COUNT(*) FROM (SELECT * FROM ({T.TRIP_TABLE_MERGE_V3_SQL}) EXCEPT ALL
@@ -140,18 +143,51 @@ def test_literal_insert_and_append(spark):
     assert table.read().count() == n + 1
 
 
-def test_compaction_keeps_every_version(spark):
+def test_versions_share_the_folders_that_a_change_leaves_alone(spark):
+    """A change writes only the vendors it touches, a restore writes nothing, and reading never shuffles."""
     root = data_dir("sf0.001")
     con = duck(root)
     table = T.build(spark, root).table
     T.apply_update(table)
     T.apply_delete(table)
-    assert table.compact() == 2
+    loaded, changed = set(table.folders(0)), set(table.folders())
+    assert {f.partition("/")[2] for f in loaded ^ changed} == {"vendor_id=3"}
     T.apply_merge(table, T.corrections(spark, root))
     table.restore(1)
-    assert_same_rows(table.read(0).collect(), con.sql(T.TRIP_TABLE_BUILD_SQL).fetchall())
-    assert_same_rows(table.read(2).collect(), con.sql(T.TRIP_TABLE_AS_OF_SQL).fetchall())
-    assert_same_rows(table.read(3).collect(), con.sql(T.TRIP_TABLE_MERGE_V3_SQL).fetchall())
-    assert_same_rows(table.read().collect(), con.sql(T.TRIP_TABLE_RESTORE_SQL).fetchall())
-    assert table.compact() == 4
-    assert_same_rows(table.read().collect(), con.sql(T.TRIP_TABLE_RESTORE_SQL).fetchall())
+    assert table.folders() == table.folders(1)
+    for version, sql in ((0, T.TRIP_TABLE_BUILD_SQL), (2, T.TRIP_TABLE_AS_OF_SQL), (3, T.TRIP_TABLE_MERGE_V3_SQL),
+                         (4, T.TRIP_TABLE_RESTORE_SQL)):
+        rows = table.read(version)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows.collect(), con.sql(sql).fetchall())
+
+
+def test_rows_may_move_between_partition_values_of_any_text(spark):
+    """Partition values with spaces, slashes, signs and percent marks, null, and an emptied table."""
+    names = ["a b", "x/y=1", "50% +5", "é", None]
+    schema = StructType([StructField("k", StringType()), StructField("n", IntegerType())])
+    table = VersionedTable.create(spark, unique_name("odd"), scratch_path(spark, "odd"), schema, ["k"])
+    table.load(spark.createDataFrame([(k, i) for i, k in enumerate(names)] * 2, schema))
+    assert table.update("n = 1", {"k": "a b"}) == 2
+    assert table.update("k = '50% +5'", {"n": 20}) == 2
+    assert table.delete("k IS NULL") == 2
+    assert sorted(map(tuple, table.read().collect())) == sorted([("a b", 0), ("a b", 1), ("50% +5", 20), ("é", 3)] * 2)
+    assert table.delete("n >= 0") == 8 and table.read().count() == 0 and table.delete("n >= 0") == 0
+    assert table.restore(0) == 10 and table.read().count() == 10
+    assert table.overwrite(table.read().where("n = 3")) == 2
+    table.append(spark.createDataFrame([("é", 9)], schema))
+    assert sorted(r.n for r in VersionedTable(spark, table.name, table.path).read().collect()) == [3, 3, 9]
+
+
+def test_commit_times_differ_when_the_clock_stands_still(spark, monkeypatch):
+    class Clock(dt.datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return dt.datetime(2020, 1, 1, tzinfo=tz)
+
+    table = T.build(spark, data_dir("sf0.001")).table
+    monkeypatch.setattr("flowkit.operators.changes.dt.datetime", Clock)
+    T.apply_delete(table)
+    T.apply_delete(table)
+    times = [c.committed_at for c in table.history().collect()]
+    assert len(set(times)) == 3 and times == sorted(times, reverse=True)
