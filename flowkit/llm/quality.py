@@ -4,9 +4,9 @@ A single page that breaks a rule may be an accident; a host that keeps
 breaking it is a pattern.  Each document is measured and tested against a
 few rules.  The failures are counted per host, and each host's failure rate
 is shrunk towards the rate of all hosts with a beta prior fitted to them, so
-that a host with three documents is not condemned by one.  The verdicts are
-joined back: on a host that breaks a rule habitually, the documents that break
-it are rejected.  Documents that break no rule are kept wherever they come
+that a host with three documents is not condemned by one.  A host whose shrunk
+rate lies well above that of all hosts breaks the rule habitually.  The verdicts are
+joined back: on such a host, the documents that break the rule are rejected.  Documents that break no rule are kept wherever they come
 from.  Very short and mostly repetitive documents are always rejected.
 
 Everything runs as built-in functions.  Only counts per document are ever
@@ -28,7 +28,9 @@ from flowkit.tables import load
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-HABIT = 0.02  # a host whose shrunk failure rate reaches this breaks the rule habitually
+# A host breaks a rule habitually if its shrunk failure rate is this many times that of all hosts, and not negligible.
+EXCESS = 1.25
+HABIT = 0.02
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -82,7 +84,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop("_words", "_lines")
 
 
-def host_verdicts(measured: DataFrame, host: str = "source", habit: float = HABIT) -> DataFrame:
+def host_verdicts(measured: DataFrame, host: str = "source", habit: float = HABIT, excess: float = EXCESS) -> DataFrame:
     """One row per host: documents, and for each rule whether the host breaks it habitually.
 
     The prior of each rule is the beta distribution with the mean and the
@@ -99,13 +101,13 @@ def host_verdicts(measured: DataFrame, host: str = "source", habit: float = HABI
         mean, var = spread[f"{rule}_mean"] or 0.0, spread[f"{rule}_var"] or 0.0
         strength = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var > 0 else 1e6
         rate = (F.col(rule) + mean * strength) / (F.col("n") + strength)
-        verdicts.append((rate >= habit).alias(f"bad_{rule}"))
+        verdicts.append((rate >= max(habit, excess * mean)).alias(f"bad_{rule}"))
     return hosts.select("host", *verdicts)
 
 
-def judge(measured: DataFrame, host: str = "source", habit: float = HABIT) -> DataFrame:
+def judge(measured: DataFrame, host: str = "source", habit: float = HABIT, excess: float = EXCESS) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents."""
-    verdicts = host_verdicts(measured, host, habit)
+    verdicts = host_verdicts(measured, host, habit, excess)
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rejected = F.lit(False)

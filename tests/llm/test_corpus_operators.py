@@ -419,3 +419,39 @@ def test_decoding_ids(spark):
     docs = bpe.encoded(spark.createDataFrame([("Two words",), ("",), (None,)], "text string"))
     texts = docs.select("text", bpe.decoded(spark, F.col("ids")).alias("back")).collect()
     assert [r.back for r in texts] == ["two</w> words</w>", "", ""]
+
+
+def test_a_clean_host_keeps_its_verdict_among_bad_ones(spark):
+    """Verdicts equal a plain version, and the same document is rejected on a bad host and kept on a clean one."""
+    bad = {"clean": 1, "usual": 12, "worst": 30, "small": 1}
+    size = {"clean": 40, "usual": 40, "worst": 40, "small": 3}
+    texts = {host: [" ".join(f"{host}word{i}x{k}" for k in range(60)) for i in range(size[host])] for host in size}
+    rows = [(host, text.upper() if i < bad[host] else text) for host in size for i, text in enumerate(texts[host])]
+    kept = quality.judge(quality.measure(spark.createDataFrame(rows, "source string, text string"))).groupBy("source").agg(
+        F.count_if("kept").alias("kept")).collect()
+
+    breaks = {host: sum(sum(map(str.isupper, text)) * 2 > len(text.replace(" ", "")) for s, text in rows if s == host)
+              for host in size}
+    rates = [breaks[host] / size[host] for host in size]
+    mean = sum(rates) / len(rates)
+    strength = min(max(mean * (1 - mean) / np.var(rates) - 1, 1.0), 1e6) if np.var(rates) else 1e6
+    condemned = {host for host in size if (breaks[host] + mean * strength) / (size[host] + strength)
+                 >= max(quality.HABIT, quality.EXCESS * mean)}
+    assert {r.source: r.kept for r in kept} == {h: size[h] - (breaks[h] if h in condemned else 0) for h in size}
+    assert "worst" in condemned and not condemned & {"clean", "small"}
+
+
+@pytest.mark.parametrize("columns", ["", "_row long, _id string, n_chars int, kept string, component_id int"])
+def test_pipeline_stages_keep_the_columns_they_get(spark, columns):
+    """Columns that look like the stages' own stay as they are, and none but id, text and source is needed."""
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, f"{text} password = hunter2hunter2", "a"), (2, f"{text} password = hunter2hunter2", "a"), (3, "short", "b"),
+            (None, None, None)]  # made-up password
+    names = [c.split()[0] for c in columns.split(", ") if c]
+    docs = spark.createDataFrame([(*r, *[None] * len(names)) for r in rows], ", ".join(
+        ["doc_id long, text string, source string", *([columns] if columns else [])]))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "source", *names]
+    left = docs.collect()
+    assert [r.doc_id for r in left] == [1] and "hunter2" not in left[0].text
