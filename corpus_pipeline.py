@@ -16,13 +16,21 @@ from flowkit.session import ship_package
 from flowkit.tables import load
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from every column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     judged = quality.judge(stored(quality.measure(docs.select("doc_id", "source", "text", F.xxhash64("text").alias(
         "text_hash"))).select("doc_id", "source", "text_hash", *quality.MEASURES), "quality-measures"))
     rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("_hash")),
-                     "left_anti")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"])
+                     & F.xxhash64(docs["text"]).eqNullSafe(rejected["_hash"]), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,18 +38,21 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Ids may be missing or repeated, so each row gets a key of its own.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_copies.near_copies(rows, id_col="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
+    key = unused(docs, "_row")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_copies.near_copies(rows, id_col=key).select(key, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")
+    chosen = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first).select(f"first.{key}")
+    return rows.join(chosen, key, "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark; ``n_chars``, if there, is brought up to date."""
     ship_package(spark)
     clean = docs.withColumn("text", secrets.redacted(F.col("text")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
