@@ -63,7 +63,7 @@ def test_vendor_filter_prunes_folders(spark, root):
     assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan and "= 2)" in plan
 
 
-def test_versioned_reads_prune_base_and_log(spark):
+def test_versioned_reads_prune_folders(spark):
     from pyspark.sql import functions as F
 
     from conftest import data_dir
@@ -71,6 +71,6 @@ def test_versioned_reads_prune_base_and_log(spark):
 
     table = trip_table.build(spark, data_dir("sf0.001")).table
     trip_table.apply_update(table)
-    plan = executed(table.read(with_keys=True).where(F.col("vendor_id") == 3))
+    plan = executed(table.read().where(F.col("vendor_id") == 3))
     assert "PartitionFilters: [isnotnull(vendor_id" in plan and "(vendor_id" in plan
-    assert "(_version#" in plan and "<= 1)" in plan
+    assert "Exchange" not in plan and "Join" not in plan
