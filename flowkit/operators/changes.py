@@ -184,8 +184,10 @@ class VersionedTable:
         # File paths are given percent-encoded.
         return sum(r.n for r in found), [f"_version={version}/{unquote(r['_value'])}".rstrip("/") for r in found]
 
-    def _write(self, version: int, df: DataFrame) -> tuple[int, list[str]]:
-        rows = rebalance(df.select(*self.columns), *self.partition_by)
+    def _write(self, version: int, df: DataFrame, even: bool = True) -> tuple[int, list[str]]:
+        """Write a version's new folders; rows read from stored folders are spread evenly already and need no shuffle."""
+        rows = df.select(*self.columns)
+        rows = rebalance(rows, *self.partition_by) if even else rows
         rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.data_path}/_version={version}")
         return self._written(version)
 
@@ -255,7 +257,7 @@ class VersionedTable:
         v = self._next()
         cond = F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
         n, hit, rest = self._touched(self._rows(self.folders(), True).where(cond))
-        new = self._write(v, change(self._rows(hit), cond))[1] if n else []
+        new = self._write(v, change(self._rows(hit), cond), even=False)[1] if n else []
         self._commit(v, operation, n, rest + new)
         return n
 
@@ -299,7 +301,7 @@ class VersionedTable:
             if insert_when is not None:
                 cond = F.expr(insert_when) if isinstance(insert_when, str) else insert_when
                 new = new.where(F.coalesce(cond, F.lit(False)))
-            written, folders = self._write(v, changed.unionByName(self._typed(new)))
+            written, folders = self._write(v, changed.unionByName(rebalance(self._typed(new), *self.partition_by)), even=False)
             inserted = written - self._rows(hit).count()
         self._commit(v, "MERGE", updated + inserted, rest + folders)
         return updated, inserted
