@@ -20,19 +20,19 @@ def row_counts(df: DataFrame, pred: Column, total: str = "total_rows", kept: str
     return df.agg(F.count(F.lit(1)).alias(total), F.count_if(F.coalesce(pred, F.lit(False))).alias(kept))
 
 
-def profile(df: DataFrame, cols: Sequence[str], stddev_digits: int = 9) -> DataFrame:
+def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample standard deviation, min and max per column.
 
     One aggregate pass over the data; the wide row is then turned into one
-    row per column with ``stack``.  Means are exact; standard deviations are
-    rounded to ``stddev_digits`` decimals so reruns agree to the digit.
+    row per column with ``stack``.  Means are exact; the last digits of a standard
+    deviation may differ between runs.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"), exact_mean(x).alias(f"m{i}"),
-            F.round(F.stddev_samp(x), stddev_digits).alias(f"s{i}"),
+            F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
         ]
     wide = df.agg(*aggs)

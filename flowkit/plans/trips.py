@@ -111,7 +111,7 @@ PROFILE_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "tip_amoun
 TRIP_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS "column", COUNT({c}) AS count,
        CAST(SUM(CAST({c} AS DECIMAL(28,6))) AS DOUBLE) / COUNT({c}) AS mean,
-       ROUND(STDDEV_SAMP({c}), 9) AS stddev, MIN({c}) AS min, MAX({c}) AS max
+       STDDEV_SAMP({c}) AS stddev, MIN({c}) AS min, MAX({c}) AS max
 FROM yellow_trips""" for c in PROFILE_COLUMNS)
 
 
