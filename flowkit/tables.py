@@ -1,4 +1,4 @@
-"""Access to the landed Parquet tables.
+"""Access to the landed Parquet tables, and tables that a job stores on its way.
 
 The landing folder holds one Parquet file (or folder) per table, named
 ``<table>.parquet``.  Callers pass the folder; nothing here names one.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowkit.session import use_utc
+from flowkit.session import scratch_path, use_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,3 +29,14 @@ def register(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Later jobs read the written table instead of repeating the work, also
+    after executors are lost.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
