@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.llm import bpe, mixing, near_copies, quality, secrets
-from flowkit.llm.words import stored
 from flowkit.session import ship_package
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 
 def unused(docs: DataFrame, name: str) -> str:

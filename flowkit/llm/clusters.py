@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import stored
 from flowkit.session import ship_package
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 LEAF = 2
 LARGEST = 1.9e8

@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import stored, word_count
+from flowkit.llm.words import word_count
 from flowkit.operators.relate import maybe_broadcast
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 SHARE = 1.5  # words of the mix, as a multiple of all words
 MAX_REPEATS = 2.0  # most times the words of one source are repeated

@@ -35,10 +35,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm.graph import components
-from flowkit.llm.words import stored, word_hashes
+from flowkit.llm.words import word_hashes
+from flowkit.operators.groups import components
 from flowkit.session import ship_package
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 MINIMA = 64
 PAIRS = 16  # pairs of minima under which sets meet

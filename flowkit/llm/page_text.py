@@ -30,10 +30,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import stored
 from flowkit.operators.relate import maybe_broadcast
 from flowkit.session import ship_package
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)[^>]*>?""",
                  re.S)

@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import let, stored, word_array
-from flowkit.tables import load
+from flowkit.llm.words import let, word_array
+from flowkit.tables import load, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

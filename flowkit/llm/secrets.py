@@ -2,8 +2,10 @@
 
 Three plain patterns find named values after a password-like word, cloud
 access keys and long hexadecimal strings.  Beyond these, assignments are read
-as name-literal pairs in the notations common to code and configuration
-(``name = "x"``, ``"name": "x"``, ``NAME=x``, ``name := 'x'``).  Names that
+as name-literal pairs in the notations common to code and configuration:
+``name = "x"``, ``"name": "x"``, ``NAME=x``, ``name := 'x'``, ``env["NAME"] = "x"``,
+strings over several lines or in brackets, indented blocks below ``name: |``,
+``<name>x</name>`` and ``name="NAME" value="x"``.  Names that
 hold constants are remembered, so a literal is also found when it reaches a
 sensitive name by reference or as part of a sum of strings.  A literal counts
 if the name it ends up in is sensitive and the literal looks like a secret.
@@ -35,10 +37,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-TERM = r"""(?:"[^"\n]*"|'[^'\n]*'|`[^`\n]*`|\$\{?\w++\}?|[^\s"'`,;(){}\[\]<>]++)"""
-PAIR = re.compile(rf"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*+)\1[ \t]*+(?::=|=>|[:=])[ \t]*+({TERM}(?:[ \t]*\+[ \t]*{TERM})*)""",
-                  re.ASCII)
+# A backslash keeps a quote inside a string; strings that end in one are read without that rule.
+STRING = "|".join(['"""(?:[^"]|"(?!""))*+"""', r"'''(?:[^']|'(?!''))*+'''"] + [
+    rf"{q}(?:[^{q}\\\n]|\\.)*+{q}|{q}[^{q}\n]*+{q}" for q in "\"'`"])
+TERM = rf"""(?:{STRING}|\$\{{?\w++\}}?|[^\s"'`,;(){{}}\[\]<>]++)"""
+IN_BRACKETS = rf"[(\[]\s*+(?:{STRING})(?:\s*+\+?\s*+(?:{STRING}))*+(?!\]?\s*+[:=])"
+PAIR = re.compile(
+    rf"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*+)\1\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+    rf"""([|>][-+\d]*+(?=[ \t]*+\n)|{IN_BRACKETS}|{TERM}(?:[ \t]*\+[ \t]*{TERM})*)""", re.ASCII)
 TERMS = re.compile(TERM, re.ASCII)
+BLOCK = re.compile(r"[|>][-+\d]*+[ \t]*+\n(([ \t]++)[^\n]*+(?:\n\2[^\n]*+|\n(?=\n))*+)")
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)>([^<>\s]++)</\1>", re.ASCII)
+LINE = re.compile(r"-----[A-Z\d ]*+-----|(?:[^\n-]|-(?!----))++")
+LABELS = ("key", "name")  # ``name="PASSWORD" value="x"`` gives PASSWORD the value x
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How much each part of a name says that the name holds a secret; 1 is enough.
@@ -61,6 +72,26 @@ def looks_secret(letters: Counter[str], quoted: bool) -> bool:
     return -sum(n / length * math.log2(n / length) for n in letters.values() if n / length) >= 2.5
 
 
+def lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Spans of a literal's lines, without the blanks around them and the frame of a key file."""
+    spans = []
+    for found in LINE.finditer(text, start, end):
+        line = found.group()
+        if line.strip() and not line.startswith("-----"):
+            first = found.start() + len(line) - len(line.lstrip())
+            spans.append((first, first + len(line.strip())))
+    return spans
+
+
+def block(text: str, pair: re.Match) -> list[tuple[int, int]]:
+    """The lines below a name that are indented further than the name."""
+    found = BLOCK.match(text, pair.start(3))
+    if not found:
+        return []
+    line = text[text.rfind("\n", 0, pair.start()) + 1:pair.start()]
+    return lines(text, *found.span(1)) if len(found.group(2)) > len(line) - len(line.lstrip()) else []
+
+
 @dataclass(eq=False, slots=True)
 class Value:
     """What a name holds: spans of literals and earlier values, in order."""
@@ -85,14 +116,23 @@ def literals(text: str) -> list[tuple[int, int]]:
     their spans are found, so each literal is visited once.
     """
     known: dict[str, Value] = {}
-    found = set()
+    found = {element.span(2) for element in ELEMENT.finditer(text)
+             if name_score(element.group(1)) >= 1 and looks_secret(Counter(element.group(2)), True)}
+    label = ""
     for pair in PAIR.finditer(text):
-        value = Value([], True)
+        name = pair.group(2)
+        if name.lower() == "value" and label:
+            name = label
+        label = pair.group(3).strip("\"'") if name.lower() in LABELS else ""
+        sensitive = name_score(name) >= 1
+        value = Value(block(text, pair) if sensitive else [], True)
         refers = False
-        for term in TERMS.finditer(text, pair.start(3), pair.end(3)):
+        for term in () if value.parts else TERMS.finditer(text, pair.start(3), pair.end(3)):
             word = term.group()
             if word[0] in "\"'`":
-                value.parts.append((term.start() + 1, term.end() - 1))
+                marks = 3 if len(word) > 5 and word[:3] in ('"""', "'''") else 1
+                inside = term.start() + marks, term.end() - marks
+                value.parts += lines(text, *inside) if "\n" in word or "-----" in word else [inside]
             elif (source := known.get(word.strip("${}"))) is not None:
                 source.count(text)
                 value.parts.append(source)
@@ -101,8 +141,6 @@ def literals(text: str) -> list[tuple[int, int]]:
             elif word[0] != "$" and word != "+":
                 value.parts.append((term.start(), term.end()))
                 value.quoted = False
-        name = pair.group(2)
-        sensitive = name_score(name) >= 1
         if refers or sensitive:
             value.count(text)
         if name in known:
@@ -130,7 +168,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         inside = sorted((a, b) for _, a, b in spans)
         k, reach = 0, -1
         for a, b in literals(text):

@@ -20,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import stored
 from flowkit.session import scratch_path
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 SLOTS = 4096
 SHARDS = 16

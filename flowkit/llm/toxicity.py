@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm.words import stored, word_array
+from flowkit.llm.words import word_array
 from flowkit.session import ship_package
-from flowkit.tables import load
+from flowkit.tables import load, stored
 
 SAMPLE = 20_000  # most labelled rows to learn from, toxic and unlabelled alike
 WORDS = 4096  # most words the classifier knows

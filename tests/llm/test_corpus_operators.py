@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 from fractions import Fraction
 
@@ -20,8 +21,8 @@ from flowkit.llm import (
     bpe, fingerprints, fm_index, language_model, lexicon, mixing, near_copies, passages, quality, secrets, sharding,
     toxicity, vocabulary,
 )
-from flowkit.llm.graph import components
 from flowkit.llm.words import WORD
+from flowkit.operators.groups import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LETTERS = "the of and river stone cloud maple winter Paper lantern 'quoted' Été über x, y. 12 #tag".split()
@@ -140,6 +141,40 @@ def test_secrets_of_values_that_double():
     assert [text[a:b] for _, a, b in secrets.find_spans(text)] == ["k9Xw2m"]
 
 
+@pytest.mark.parametrize("text, secret", [  # made-up credentials
+    (r'client_secret_value = "ab\"Cd9xQ7zw"', [r'ab\"Cd9xQ7zw']),
+    ('client_secret_path = "C:\\Q7zw9x\\"', ["C:\\Q7zw9x\\"]),
+    ('private_key = """\nQ7zw9xKp\n  mmT4\n"""\nport = 8', ["Q7zw9xKp", "mmT4"]),
+    ("private_key = '''it's lost'''", []),
+    ("a:\n  private_key: |\n    -----BEGIN PRIVATE KEY-----\n    Q7zw-9xKp\n\n    mmT4==\n    -----END PRIVATE KEY-----\n  port: 80",
+     ["Q7zw-9xKp", "mmT4=="]),
+    ("private_key: >-\n  Q7zw9xKp\nport: 80", ["Q7zw9xKp"]),
+    ("  private_key: |\n  hostname: Q7zw9xKp", []),
+    ('environ["CLIENT_SECRET_X"] = "Q7zw9xKp"', ["Q7zw9xKp"]),
+    ('client_secret_x = (\n    "Q7zw9xKp"\n    "mmT4"\n)', ["Q7zw9xKp", "mmT4"]),
+    ('see: ("client_secret_x": "Q7zw9xKp")', ["Q7zw9xKp"]),
+    ('<add key="ClientSecretX" value="Q7zw9xKp"/> <add key="Port" value="Q7zw9xKq"/>', ["Q7zw9xKp"]),
+    ('<conn client_secret_x="Q7zw9xKp" host="h"/>', ["Q7zw9xKp"]),
+    ("<clientSecretX>Q7zw9xKp</clientSecretX><host>Q7zw9xKq</host>", ["Q7zw9xKp"]),
+    ("- name: DB_SIGNING_PASS\n  value: Q7zw9xKp\n", ["Q7zw9xKp"]),
+])
+def test_secrets_in_many_notations(text, secret):
+    assert [text[a:b] for _, a, b in secrets.find_spans(text)] == secret
+
+
+@pytest.mark.parametrize("piece", [
+    'secret_x = """', "secret_x = (", 'secret_x = "a\\', "private_key: |\n x", "<secret_x>", "secret_x = ( ''' ", '"""', "-----",
+    "secret_x = 'a' + ", "secret_x = ( 'a' "])
+def test_time_to_find_secrets_grows_with_the_text(piece):
+    """Unclosed quotes, brackets and blocks do not make the scan start over and over."""
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        secrets.find_spans(piece * n)
+        return time.process_time() - start
+
+    assert seconds(16000) < 0.1 + 30 * seconds(2000)
+
+
 def test_secrets_of_plain_patterns():
     key, digest = "AKIA" + "Z9" * 8, "0a" * 12
     text = f"é {key} and {digest} token=abc secret = 'abcdef' 0a0a"
