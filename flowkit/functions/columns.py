@@ -24,13 +24,13 @@ def _col(c: str | Column) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Exact sum of a double column: null when every value is null."""
+    """Exact sum of a double column, without NaN: null when there is nothing to add."""
     return F.sum(_col(c).cast(MONEY)).cast("double")
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values, as the exact sum over their count."""
-    return exact_sum(c) / F.count(_col(c)).cast("double")
+    """Mean of the values that are neither null nor NaN, as the exact sum over their count."""
+    return exact_sum(c) / F.count(_col(c).cast(MONEY)).cast("double")
 
 
 # A decimal number with an optional exponent.  Casts would also take NaN, Infinity and 10d.

@@ -82,6 +82,14 @@ def local_path(uri: str) -> str:
     return uri
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the session's default file system, unless it names one itself."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return f"file:{path}" if default.startswith("file:") else f"{default.rstrip('/')}/{path.lstrip('/')}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that does not clash with other runs in the session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

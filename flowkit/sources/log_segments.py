@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from flowkit.session import local_path, ship_package, use_utc
+from flowkit.session import local_path, ship_package, use_utc, with_scheme
 from flowkit.sources.schemas import LOG_RECORD
 
 RECORD = pa.schema([
@@ -120,4 +120,4 @@ def stream_log_segments(spark: SparkSession, path: str) -> DataFrame:
     use_utc(spark)
     ship_package(spark)
     spark.dataSource.register(LogSegments)
-    return spark.readStream.format("log_segments").load(path)
+    return spark.readStream.format("log_segments").load(with_scheme(spark, path))

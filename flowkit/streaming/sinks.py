@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowkit.session import local_path, ship_package
+from flowkit.session import local_path, ship_package, with_scheme
 from flowkit.sources.files import CSV_WRITE_OPTIONS, TIMESTAMP_FORMAT
 
 
@@ -146,10 +146,10 @@ def to_key_files(df: DataFrame, folder: str, key: str, checkpoint: str, mode: st
     """Keep one file per ``key`` value holding its latest row, written on the executors.
 
     The writer uses plain file calls, so ``folder`` must be a file system
-    mounted on every executor (a ``file:`` path or no scheme); other
-    storage schemes are refused rather than written to a local folder.
+    mounted on every executor.  Other storage, also as the session's default
+    file system, is refused rather than written to a local folder.
     """
-    if "://" in folder and not folder.startswith("file:"):
+    if not with_scheme(df.sparkSession, folder).startswith("file:"):
         raise ValueError(f"per-key files need a mounted shared folder, not {folder}")
     ship_package(df.sparkSession)
     return _writer(df, checkpoint, mode, name, trigger).foreach(KeyFileWriter(folder, key)).start()

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from flowkit.functions.columns import exact_mean, exact_sum
+from flowkit.operators.clean import drop_empty
 from flowkit.plans import articles, trip_table
 from flowkit.plans.price_history import largest_fall, measure_histories
 from flowkit.plans.trips import most_at_once
@@ -68,3 +70,17 @@ def test_a_literal_trip_without_a_pickup_zone_is_refused(spark):
     table.insert_rows([trip_table.LATE_TRIP])
     newest = table.history().orderBy("version", ascending=False).first()
     assert (table.version(), table.read().count()) == (1, before + 1) and 1 in tuple(newest)
+
+
+def test_exact_mean_leaves_out_nan_and_null(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", float("nan")), ("a", None), ("b", float("nan")), ("c", 0.1)],
+                                 "k string, x double")
+    got = {r.k: (r.total, r.mean) for r in rows.groupBy("k").agg(exact_sum("x").alias("total"), exact_mean("x").alias("mean")).collect()}
+    assert got == {"a": (4.0, 2.0), "b": (None, None), "c": (0.1, 0.1)}
+
+
+def test_only_rows_without_any_value_are_dropped(spark):
+    rows = [(None, None), (None, 0), ("", None), (None, None), ("x", 1)]
+    df = spark.createDataFrame(rows, "a string, b int")
+    assert sorted(map(tuple, drop_empty(df).collect()), key=str) == sorted([(None, 0), ("", None), ("x", 1)], key=str)
+    assert sorted(map(tuple, drop_empty(df, ["a"]).collect()), key=str) == sorted([("", None), ("x", 1)], key=str)
