@@ -8,13 +8,13 @@ list of outages is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowkit.plans.devices import timed_readings
 from flowkit.session import ship_package
@@ -52,30 +52,38 @@ SELECT customer_id, device_id, MIN(moment) AS started_at, MIN(next_success) AS e
 FROM runs WHERE NOT success GROUP BY customer_id, device_id, run
 """
 
-PERIODS = "customer_id string, device_id string, starts array<long>, ends array<long>, errors array<long>"
+PERIODS = "array<struct<start:long,end:long,errors:long>>"
+
+
+def outages(timelines: Column, rule: Rule) -> Column:
+    """What the rule finds on each device's timeline: its times in order, doubled, and one more for a success."""
+
+    def find(lines: pa.Array) -> pa.Array:
+        line, ends = lines.flatten().to_numpy(), np.cumsum(lines.value_lengths().to_numpy())
+        times, success = line >> 1, line % 2 == 1
+        found = [rule(times[a:b], success[a:b]) for a, b in zip(np.append(0, ends), ends)]
+        columns = list(zip(*chain.from_iterable(found))) or [()] * 3
+        periods = pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], ["start", "end", "errors"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), periods)
+
+    return F.arrow_udf(find, PERIODS)(timelines)
 
 
 def outage_lists(log: DataFrame, rule: Rule = error_runs) -> DataFrame:
-    """For every device named in a micro-batch its whole list of outages (streams only)."""
+    """For every device named in a micro-batch its whole list of outages.
+
+    Spark keeps the timelines as an aggregate, and Python gets those of many devices at
+    once, so millions of devices with few readings each cost little more than their rows.
+    """
     ship_package(log.sparkSession)
-    readings = timed_readings(log).where(F.col("status").isin("SUCCESS", "ERROR")).select(
-        "customer_id", "device_id", F.unix_micros("event_time").alias("at"), (F.col("status") == "SUCCESS").alias("success"))
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [np.frombuffer(part, np.int64) for part in state.get] if state.exists else [np.empty(0, np.int64)] * 2
-        new = pd.concat(frames)
-        success = np.union1d(known[0], new["at"][new["success"]])
-        error = np.setdiff1d(np.union1d(known[1], new["at"][~new["success"]]), success)
-        success, error = success.astype(np.int64), error.astype(np.int64)
-        state.update((success.tobytes(), error.tobytes()))
-        times = np.concatenate([success, error])
-        order = np.argsort(times)
-        found = rule(times[order], order < len(success))
-        columns = [list(column) for column in zip(*found)] or [[], [], []]
-        yield pd.DataFrame([(*key, *columns)], columns=["customer_id", "device_id", "starts", "ends", "errors"])
-
-    return readings.groupBy("customer_id", "device_id").applyInPandasWithState(
-        update, PERIODS, "success binary, error binary", "update", GroupStateTimeout.NoTimeout)
+    at = F.unix_micros("event_time")
+    timelines = timed_readings(log).where(F.col("status").isin("SUCCESS", "ERROR")).groupBy("customer_id", "device_id").agg(
+        F.collect_set(F.when(F.col("status") == "SUCCESS", at)).alias("success"),
+        F.collect_set(F.when(F.col("status") == "ERROR", at)).alias("error"))
+    # A time with both counts as a success.
+    line = F.concat(F.transform("success", lambda t: t * 2 + 1),
+                    F.transform(F.array_except("error", "success"), lambda t: t * 2))
+    return timelines.select("customer_id", "device_id", outages(F.sort_array(line), rule).alias("periods"))
 
 
 def run_outages(spark: SparkSession, log_dir: str, work: Work, rule: Rule = error_runs,
@@ -88,9 +96,8 @@ def run_outages(spark: SparkSession, log_dir: str, work: Work, rule: Rule = erro
     query = to_batch_folders(outage_lists(stream_log_files(spark, log_dir), rule), work.out, work.checkpoint, "parquet",
                              trigger=trigger or AVAILABLE_NOW)
     run_together([query])
-    lists = spark.read.schema(f"{PERIODS}, batch_id long").parquet(work.out)
-    latest = lists.groupBy("customer_id", "device_id").agg(
-        F.max_by(F.arrays_zip("starts", "ends", "errors"), "batch_id").alias("periods"))
+    lists = spark.read.schema(f"customer_id string, device_id string, periods {PERIODS}, batch_id long").parquet(work.out)
+    latest = lists.groupBy("customer_id", "device_id").agg(F.max_by("periods", "batch_id").alias("periods"))
     return latest.select("customer_id", "device_id", F.explode("periods").alias("p")).select(
-        "customer_id", "device_id", F.timestamp_micros("p.starts").alias("started_at"),
-        F.timestamp_micros("p.ends").alias("ended_at"), F.col("p.errors").alias("error_times"))
+        "customer_id", "device_id", F.timestamp_micros("p.start").alias("started_at"),
+        F.timestamp_micros("p.end").alias("ended_at"), F.col("p.errors").alias("error_times"))

@@ -13,6 +13,7 @@ from conftest import assert_same_rows, data_dir, duck
 from flowkit.plans import article_feed, device_outages, devices, fire_calls, rate_history
 from flowkit.session import scratch_path, shuffle_partitions
 from flowkit.sources.files import CSV_WRITE_OPTIONS, column_report, narrowest_types
+from flowkit.sources.kafka import stream_log_files
 from flowkit.streaming.jobs import Work
 from flowkit.streaming.progress import BatchRows, watched
 from flowkit.streaming.runner import run_together
@@ -64,6 +65,14 @@ def test_outage_rule_can_be_replaced(spark):
     assert found(other, rule=long_ones) == [(3, 9, 2)]
 
 
+def test_outages_of_many_devices_share_python_calls(spark, capsys):
+    folder = scratch_path(spark, "log")
+    load(spark, data_dir("odd"), "device_messages").write.parquet(folder)
+    device_outages.outage_lists(stream_log_files(spark, folder)).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "InPandas" not in plan
+
+
 def test_rate_histories_in_any_order_and_repeated(spark):
     root = data_dir("odd")
     quotes, folder, work = load(spark, root, "exchange_rates"), scratch_path(spark, "quotes"), Work(scratch_path(spark, "rates"))
