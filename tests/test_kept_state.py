@@ -14,6 +14,7 @@ from flowkit.plans import article_feed, device_outages, devices, fire_calls, rat
 from flowkit.session import scratch_path, shuffle_partitions
 from flowkit.sources.files import CSV_WRITE_OPTIONS, column_report, narrowest_types
 from flowkit.sources.kafka import stream_log_files
+from flowkit.sources.schemas import LOG_RECORD
 from flowkit.streaming.jobs import Work
 from flowkit.streaming.progress import BatchRows, watched
 from flowkit.streaming.runner import run_together
@@ -67,7 +68,7 @@ def test_outage_rule_can_be_replaced(spark):
 
 def test_outages_of_many_devices_share_python_calls(spark, capsys):
     folder = scratch_path(spark, "log")
-    load(spark, data_dir("odd"), "device_messages").write.parquet(folder)
+    spark.createDataFrame([message(0, 1, "ERROR")], LOG_RECORD).write.parquet(folder)
     device_outages.outage_lists(stream_log_files(spark, folder)).explain()
     plan = capsys.readouterr().out
     assert "ArrowEvalPython" in plan and "InPandas" not in plan
