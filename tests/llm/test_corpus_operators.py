@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
 import random
 import re
 import time
@@ -490,3 +491,20 @@ def test_pipeline_stages_keep_the_columns_they_get(spark, columns):
         assert docs.columns == ["doc_id", "text", "source", *names]
     left = docs.collect()
     assert [r.doc_id for r in left] == [1] and "hunter2" not in left[0].text
+
+
+def test_a_sent_network_is_trained_in_an_array_of_plain_type(monkeypatch):
+    """Arrays that were sent to a task have a type object of their own, with which adding at places is far slower."""
+    size, types = 300, []
+    sent = pickle.loads(pickle.dumps(language_model.untrained(size)))
+    monkeypatch.setattr(language_model, "learn", lambda net, *rest: types.append(net["vectors"].dtype))
+    texts = pa.RecordBatch.from_arrays([pa.array([[7, 8, 9]], pa.list_(pa.int32()))], ["words"])
+    (pieces,) = language_model._trained(sent, size, 0.5)(iter([texts]))
+    assert types and types[0] is np.dtype(np.float32)
+    assert len(pieces) == -(-len(sent) // language_model.PIECE)
+    assert np.array_equal(pieces["learnt"].flatten().to_numpy(), sent)
+
+
+def test_copies_of_a_network_are_averaged_by_the_words_they_saw():
+    copies = pa.table({"piece": [4, 4], "learnt": [[1.0, 2.0], [5.0, 10.0]], "seen": [3, 1]})
+    assert language_model._averaged(copies).to_pylist() == [{"piece": 4, "learnt": [2.0, 4.0]}]
