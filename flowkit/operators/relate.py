trip_table_change_feed: compare the two table states in one pass

Symptom: The change feed read the earlier and the present state of the trip table twice each, and shuffled all their rows twice.
Evidence: Removed and added rows came from two separate EXCEPT ALL steps; on 2.6 million trips the query read 34.0 million rows and shuffled 859 MB.
Fix: Both states are read and grouped once, and the sign of a row's surplus copies tells whether it was removed or added; copies are listed in blocks, so a row repeated very often needs little memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 1033 s, shuffle 8.59 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.75 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8451 -> 5460 s, shuffle 50.65 -> 30.43 GB, spill 38.68 -> 22.62 GB, read 32.17 -> 22.47 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1340 -> 947 s, shuffle 8.56 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# Most copies of one row that are listed in memory at once.
+COPIES_IN_BLOCK = 10_000
+
 
 def at_most(df: DataFrame, rows: int, size_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``rows`` rows (and, if given, ``size_bytes`` of row text).
@@ -83,3 +86,14 @@ def union_distinct(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out.distinct()
+
+
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column; rows with 0 go.
+
+    Copies are made in blocks, so a row repeated very often needs little memory.
+    """
+    n, block = F.col(times).cast("long"), F.lit(COPIES_IN_BLOCK).cast("long")
+    starts = df.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), n, block)))
+    size = F.least(n - F.col("_start"), block).cast("int")
+    return starts.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).drop(times, "_start", "_copy")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowkit.operators.changes import VersionedTable
 from flowkit.operators.constraints import RuleViolation, violations
+from flowkit.operators.relate import repeated
 from flowkit.session import scratch_path, unique_name
 from flowkit.sources.schemas import TRIP_TABLE, TRIP_TABLE_COLUMNS
 from flowkit.tables import load
@@ -109,12 +110,14 @@ def changes_since(table: VersionedTable, when: dt.datetime) -> DataFrame:
     """Rows removed from and added to the table since ``when``, compared as multisets.
 
     A changed row gives one removed and one added row; a row written again
-    with its old values gives none.
+    with its old values gives none.  Both states are read and grouped once: a
+    row's copies now less its copies then tell its change.
     """
     before, now = table.read(as_of=when), table.read()
-    removed, added = before.exceptAll(now), now.exceptAll(before)
-    return removed.select(F.lit("removed").alias("change"), "*").unionByName(
-        added.select(F.lit("added").alias("change"), "*"))
+    copies = before.withColumn("_n", F.lit(-1)).unionByName(now.withColumn("_n", F.lit(1)))
+    surplus = copies.groupBy(*table.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") < 0, "removed").otherwise("added").alias("change")
+    return repeated(surplus.select(change, *table.columns, F.abs("_n").alias("_n")), "_n")
 
 
 # --- registered jobs ----------------------------------------------------------------

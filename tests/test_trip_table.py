@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from conftest import assert_same_rows, data_dir, duck
 from flowkit.operators.changes import VersionedTable
 from flowkit.operators.constraints import RuleViolation
+from flowkit.operators.relate import COPIES_IN_BLOCK, repeated
 from flowkit.plans import trip_table as T
 from flowkit.session import scratch_path, unique_name
 
@@ -77,6 +78,39 @@ def test_change_feed_lists_surplus_copies(spark):
     assert_same_rows(T.trip_table_change_feed(spark, root).collect(), want)
 
 
+def test_change_feed_reads_and_groups_each_state_once(spark):
+    table = T.build(spark, data_dir("sf0.001")).table
+    loaded = table.history().first().committed_at
+    T.apply_update(table)
+    plan = T.changes_since(table, loaded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_change_feed_counts_copies_of_rows_with_nulls(spark):
+    table = T.build(spark, data_dir("sf0.001")).table
+    empty = spark.createDataFrame([], table.schema)
+    rows = [{"vendor_id": v, "pickup_location_id": z, "passenger_count": p} for v, z, p in ((1, 1, None), (None, 2, 0.0), (2, 3, 1.0))]
+
+    def copies(*times):
+        return [r for r, n in zip(rows, times) for _ in range(n)]
+
+    table.overwrite(empty)
+    table.insert_rows(copies(3, 1, 2))
+    then = table.history().first().committed_at
+    assert T.changes_since(table, then).count() == 0
+    table.overwrite(empty)
+    table.insert_rows(copies(1, 4, 2))
+    found = T.changes_since(table, then).groupBy("change", "vendor_id", "pickup_location_id", "passenger_count").count()
+    assert sorted(map(tuple, found.collect())) == [("added", None, 2, 0.0, 3), ("removed", 1, 1, None, 2)]
+
+
+def test_rows_are_repeated_beyond_one_block(spark):
+    times = [0, 1, COPIES_IN_BLOCK - 1, COPIES_IN_BLOCK, COPIES_IN_BLOCK + 1, 3 * COPIES_IN_BLOCK]
+    rows = repeated(spark.createDataFrame([(i, n) for i, n in enumerate(times)], "i int, n bigint"), "n")
+    assert rows.columns == ["i"]
+    assert dict(rows.groupBy("i").count().collect()) == {i: n for i, n in enumerate(times) if n}
+
+
 def test_refused_merge_leaves_no_version(spark):
     table = T.full_sequence(spark, data_dir("odd"))
     assert [h.operation for h in table.history().collect()] == ["RESTORE", "DELETE", "UPDATE", "WRITE"]
