@@ -255,8 +255,10 @@ class VersionedTable:
     def _rewrite(self, operation: str, where: str | Column, change) -> int:
         """Commit a version in which ``change(rows, condition)`` replaces the partition values with matching rows."""
         v = self._next()
-        cond = F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
-        n, hit, rest = self._touched(self._rows(self.folders(), True).where(cond))
+        plain = F.lit(True) & (F.expr(where) if isinstance(where, str) else where)  # a bare NULL becomes a condition, too
+        cond = F.coalesce(plain, F.lit(False))
+        # A filter drops rows with a null result anyway; in its plain form the scan skips folders that cannot match.
+        n, hit, rest = self._touched(self._rows(self.folders(), True).where(plain))
         new = self._write(v, change(self._rows(hit), cond), even=False)[1] if n else []
         self._commit(v, operation, n, rest + new)
         return n

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +197,24 @@ def test_versions_share_the_folders_that_a_change_leaves_alone(spark):
         assert_same_rows(rows.collect(), con.sql(sql).fetchall())
 
 
+def test_a_change_looks_for_its_rows_only_in_folders_that_can_match(spark, monkeypatch):
+    schema = StructType([StructField("k", StringType()), StructField("n", IntegerType())])
+    table = VersionedTable.create(spark, unique_name("few"), scratch_path(spark, "few"), schema, ["k"])
+    table.load(spark.createDataFrame([("a", 1), ("b", 1), ("b", None), ("c", 2), (None, 1)], schema))
+    plans, touched = [], VersionedTable._touched
+
+    def watched(self, matched):
+        plans.append(matched._jdf.queryExecution().executedPlan().toString())
+        return touched(self, matched)
+
+    monkeypatch.setattr(VersionedTable, "_touched", watched)
+    assert table.update((F.col("k") == "b") & (F.col("n") == 1), {"n": 5}) == 1
+    assert table.delete("k = 'b' AND n > 4") == 1
+    assert all(re.search(r"PartitionFilters: \[[^\]]*k#\d+ = b", p) for p in plans)
+    assert table.delete("NULL") == 0 and table.delete("n > 1 OR k = 'x'") == 1
+    assert sorted(map(str, map(tuple, table.read().collect()))) == ["('a', 1)", "('b', None)", "(None, 1)"]
+
+
 def test_rows_may_move_between_partition_values_of_any_text(spark):
     """Partition values with spaces, slashes, signs and percent marks, null, and an emptied table."""
     names = ["a b", "x/y=1", "50% +5", "é", None]
